@@ -44,8 +44,8 @@ PARSED_SCHEMA = StructType([
 PARSED_COLUMNS = [f.name for f in PARSED_SCHEMA.fields]
 REJECT_COLUMNS = ["file_name", "line_no", "value", "reason"]
 
-# A comma outside double quotes: followed by an even number of quote marks.
-_QUOTE_AWARE_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+# Stands in for a comma inside double quotes while a line is split.
+_SHIELD = "\u0001"
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _PLAIN_DECIMAL_5 = r"^-?[0-9]+(\.[0-9]{1,5})?$"
 _PLAIN_WHOLE = r"^-?[0-9]+$"
@@ -59,7 +59,7 @@ def scan_quote_files(spark: SparkSession, path: str) -> DataFrame:
     an extra empty line. Quote files are one ticker's history each, small
     enough to be one record; a folder of many files still spreads over tasks.
     """
-    files = (spark.read.option("wholetext", "true").text(path)
+    files = (spark.read.text(path, wholetext=True)
              .select(F.col("_metadata.file_name").alias("file_name"), "value"))
     body = F.regexp_replace("value", r"\n\z", "")
     return files.select(
@@ -77,11 +77,16 @@ def strip_cr(value: str | Column = "value") -> Column:
 def quote_aware_fields(line: Column) -> Column:
     """Split on commas outside double quotes, then drop the quote marks.
 
-    Lines without a quote mark take the plain split, which avoids the
-    look-ahead scan on almost every line.
+    The line is cut at its quote marks; odd pieces lie inside quotes, so their
+    commas are shielded before the comma split and restored after it. An
+    unmatched quote opens a quoted stretch to the end of the line, as in CSV.
+    Lines without a quote mark take the plain split.
     """
-    aware = F.transform(F.split(line, _QUOTE_AWARE_COMMA, -1),
-                        lambda f: F.regexp_replace(f, '"', ""))
+    pieces = F.split(line, '"', -1)
+    shielded = F.transform(pieces, lambda s, i: F.when(i % 2 == 1, F.replace(s, F.lit(","), F.lit(_SHIELD)))
+                           .otherwise(s))
+    aware = F.transform(F.split(F.array_join(shielded, ""), ",", -1),
+                        lambda f: F.replace(f, F.lit(_SHIELD), F.lit(",")))
     return F.when(line.contains('"'), aware).otherwise(F.split(line, ",", -1))
 
 
