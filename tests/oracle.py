@@ -48,19 +48,28 @@ def _key(row):
     return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
 
 
-def normalise(rows, digits: int = 9):
-    out = [tuple(_norm(v, digits) for v in row) for row in rows]
-    return sorted(out, key=_key)
+def normalise(rows, digits: int = 6):
+    """Rows with plain Python values, sorted on values rounded to ``digits`` significant digits."""
+    exact = [tuple(_norm(v, 17) for v in row) for row in rows]
+    return sorted(exact, key=lambda r: _key(tuple(_norm(v, digits) for v in r)))
 
 
-def assert_same(spark_df, con, sql: str, digits: int = 9) -> int:
+def _close(a, b, rel: float, abs_: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=abs_)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel, abs_) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same(spark_df, con, sql: str, rel: float = 1e-9, abs_: float = 1e-12) -> int:
     """Assert equal column names and equal multisets of rows; returns the row count."""
     got_cols = spark_df.columns
-    rel = con.sql(sql)
-    assert [c.lower() for c in got_cols] == [c.lower() for c in rel.columns], (got_cols, rel.columns)
-    got = normalise([tuple(r) for r in spark_df.collect()], digits)
-    want = normalise(rel.fetchall(), digits)
+    rel_ = con.sql(sql)
+    assert [c.lower() for c in got_cols] == [c.lower() for c in rel_.columns], (got_cols, rel_.columns)
+    got = normalise([tuple(r) for r in spark_df.collect()])
+    want = normalise(rel_.fetchall())
     assert len(got) == len(want), f"rows: spark {len(got)} vs sql {len(want)}"
     for a, b in zip(got, want):
-        assert a == b, f"first difference: spark {a} vs sql {b}"
+        assert _close(a, b, rel, abs_), f"first difference: spark {a} vs sql {b}"
     return len(got)
