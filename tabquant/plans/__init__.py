@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
-_DOMAINS = ["quotes", "quote_files", "loans", "gdp", "evaluation", "admissions", "passengers"]
+_DOMAINS = ["quotes", "quote_files", "loans", "gdp", "evaluation", "admissions", "passengers", "streams"]
 
 
 def reference_sql() -> dict[str, str]:
