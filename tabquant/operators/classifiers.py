@@ -7,9 +7,11 @@ columns (``vector_to_array``), so results hold no vector types.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark import StorageLevel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import (LogisticRegression, LogisticRegressionModel, NaiveBayes,
                                        NaiveBayesModel, RandomForestClassificationModel,
                                        RandomForestClassifier)
@@ -132,7 +134,7 @@ def forest_soft(model: RandomForestClassificationModel, points: DataFrame) -> Da
 # ---------------------------------------------------------------- logistic regression
 
 def logistic_fit(train: DataFrame, reg: float = 0.0, intercept: bool = False,
-                 max_iter: int = 500, tol: float = 1e-12) -> LogisticRegressionModel:
+                 max_iter: int = 500, tol: float = 1e-10) -> LogisticRegressionModel:
     """Binomial logistic regression with an optional L2 penalty on the raw weights.
 
     The objective is the mean log-loss plus ``reg / 2`` times the squared weight
@@ -191,3 +193,28 @@ def pipeline_probability(model: PipelineModel, rows: DataFrame) -> DataFrame:
     scored = model.transform(rows)
     return scored.withColumn("probability", vector_to_array("_prob")[1]) \
         .withColumn("prediction", (F.col("probability") > 0.5).cast("double"))
+
+
+def cross_validate(rows: DataFrame, estimator: Estimator, fold_col: str,
+                   score: Callable[[object, DataFrame], DataFrame], folds: int) -> DataFrame:
+    """Per-fold held-out accuracy: fit on the other folds, score the fold.
+
+    ``score(model, rows)`` must add a ``prediction`` column. The rows are
+    persisted (memory, spilling to disk) for the repeated fits and released
+    before returning; the result is a small DataFrame of one row per fold:
+    ``fold`` (text), ``n_rows`` and ``accuracy``. Every fitted stage of the
+    estimator sees only the training folds.
+    """
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        results = []
+        for k in range(folds):
+            model = estimator.fit(rows.where(F.col(fold_col) != k))
+            scored = score(model, rows.where(F.col(fold_col) == k))
+            results.append(scored.agg(
+                F.lit(str(k)).alias("fold"), F.count(F.lit(1)).alias("n_rows"),
+                F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy")))
+        per_fold = reduce(DataFrame.unionByName, results)
+        return per_fold.sparkSession.createDataFrame(per_fold.collect(), per_fold.schema)
+    finally:
+        rows.unpersist()

@@ -8,8 +8,6 @@ the training rows only, inside the pipeline.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,14 +71,8 @@ def passenger_cross_validation(spark: SparkSession, tables_dir: str, folds: int
     output = output or new_work_folder(spark, "passenger_cross_validation")
     rows = _valid(spark, tables_dir, folds, seed)
     pipeline = clf.forest_pipeline(NUMERIC, CATEGORICAL, trees=2, depth=5, seed=seed)
-    per_fold = []
-    for k in range(folds):
-        model = pipeline.fit(rows.where(F.col("fold") != k))
-        scored = clf.pipeline_probability(model, rows.where(F.col("fold") == k))
-        per_fold.append(scored.agg(
-            F.lit(str(k)).alias("fold"), F.count(F.lit(1)).alias("n_rows"),
-            F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy")))
-    stored = replace_parquet(reduce(DataFrame.unionByName, per_fold), f"{output}/folds")
+    per_fold = clf.cross_validate(rows, pipeline, "fold", clf.pipeline_probability, folds)
+    stored = replace_parquet(per_fold, f"{output}/folds")
     mean = stored.agg(F.lit("mean").alias("fold"), F.lit(None).cast("bigint").alias("n_rows"),
                       F.avg("accuracy").alias("accuracy"))
     pipeline.fit(rows).write().overwrite().save(f"{output}/model")
