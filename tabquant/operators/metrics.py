@@ -112,9 +112,33 @@ def score_counts(df: DataFrame, by: Sequence[str] = BY, score: str = "score") ->
         F.count_if(_is("label", 1)).alias("pos"), F.count_if(~_is("label", 1)).alias("neg"))
 
 
-def _bucket_of(bounds: str, value: str) -> Column:
+_STEP = 32
+
+
+def with_bucket_index(bounds: Column) -> Column:
+    """Every 32nd of the ascending ``bounds``: the coarse index used by :func:`count_below`.
+
+    Computed once per group, beside the bounds, so each lookup scans only the
+    short coarse array and one run of 31 bounds.
+    """
+    return F.filter(bounds, lambda b, i: (i + 1) % _STEP == 0)
+
+
+def count_below(bounds: Column, coarse: Column, value: Column) -> Column:
+    """How many of the ascending ``bounds`` lie below ``value``.
+
+    The coarse count pins the value to one run of 32 bounds (the bounds are
+    sorted), and only that run is scanned next: about ``m / 32 + 31``
+    comparisons for ``m`` bounds instead of ``m``.
+    """
+    runs = F.size(F.filter(coarse, lambda b: b < value))
+    window = F.slice(bounds, runs * _STEP + 1, _STEP - 1)
+    return runs * _STEP + F.size(F.filter(window, lambda b: b < value))
+
+
+def _bucket_of(bounds: str, value: str, coarse: str = "_coarse") -> Column:
     """Number of bounds at or above ``value``: 0 for the highest scores."""
-    return F.size(F.filter(F.col(bounds), lambda b: b >= F.col(value)))
+    return F.size(F.col(bounds)) - count_below(F.col(bounds), F.col(coarse), F.col(value))
 
 
 def threshold_table(df: DataFrame, by: Sequence[str] = BY, score: str = "score",
@@ -129,9 +153,10 @@ def threshold_table(df: DataFrame, by: Sequence[str] = BY, score: str = "score",
     if buckets > 1:
         fractions = [i / buckets for i in range(1, buckets)]
         bounds = counts.groupBy(*by).agg(
-            F.percentile_approx("threshold", fractions, 10_000).alias("_bounds"))
+            F.percentile_approx("threshold", fractions, 10_000).alias("_bounds")) \
+            .withColumn("_coarse", with_bucket_index(F.col("_bounds")))
         bucketed = counts.join(bounds, by).withColumn(
-            "_bucket", _bucket_of("_bounds", "threshold")).drop("_bounds")
+            "_bucket", _bucket_of("_bounds", "threshold")).drop("_bounds", "_coarse")
     else:
         bucketed = counts.withColumn("_bucket", F.lit(0))
 
@@ -285,7 +310,8 @@ def binned_area_under_roc(df: DataFrame, max_bins: int = 1000, by: Sequence[str]
     fractions = [i / max_bins for i in range(1, max_bins)]
     shape = counts.groupBy(*by).agg(
         F.count(F.lit(1)).alias("_distinct"),
-        F.percentile_approx("threshold", fractions, 10 * max_bins).alias("_bounds"))
+        F.percentile_approx("threshold", fractions, 10 * max_bins).alias("_bounds")) \
+        .withColumn("_coarse", with_bucket_index(F.col("_bounds")))
     keyed = counts.join(shape, by).select(
         *by, "pos", "neg",
         F.when(F.col("_distinct") <= max_bins, F.col("threshold"))

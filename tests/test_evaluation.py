@@ -128,3 +128,15 @@ def test_binned_area_exact_with_few_scores(spark):
     assert binned == pytest.approx(exact, abs=1e-12)
     coarse = {r["model"]: r["area"] for r in metrics.binned_area_under_roc(df, max_bins=50).collect()}
     assert coarse == pytest.approx(exact, abs=0.01)
+
+
+@pytest.mark.parametrize("m", [0, 1, 5, 31, 32, 33, 63, 64, 127, 999])
+def test_bucket_lookup_equals_brute_force(spark, m):
+    rng = random.Random(m)
+    bounds = sorted(round(rng.random(), 2) for _ in range(m))
+    values = [round(rng.random(), 2) for _ in range(200)] + bounds[:5]
+    df = spark.createDataFrame([(v,) for v in values], "value double").withColumn(
+        "_bounds", F.array(*[F.lit(float(b)) for b in bounds]).cast("array<double>"))
+    df = df.withColumn("_coarse", metrics.with_bucket_index(F.col("_bounds")))
+    got = [r[0] for r in df.select(metrics._bucket_of("_bounds", "value")).collect()]
+    assert got == [sum(1 for b in bounds if b >= v) for v in values]
