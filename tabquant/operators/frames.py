@@ -76,19 +76,24 @@ def column_moments(df: DataFrame, cols: Sequence[str], name: str = "column_name"
 
 
 def zscore_columns(df: DataFrame, cols: Sequence[str], keep: Sequence[str],
-                   prefix: str = "z_") -> DataFrame:
-    """``(x - mean) / sd`` for each column against the whole table, NULLs skipped.
+                   prefix: str = "z_", propagate_nulls: bool = False) -> DataFrame:
+    """``(x - mean) / sd`` for each column against the whole table.
 
     The moments are one aggregate row fetched first, then applied as literals:
     the scoring pass is a plain projection with no join. A z value is NULL where
-    the value is NULL or the deviation is zero or undefined.
+    the value is NULL or the deviation is zero or undefined. By default NULLs
+    are skipped when taking the moments; with ``propagate_nulls`` a column
+    holding any NULL is NULL throughout, as in tools where one missing value
+    makes the mean missing.
     """
     moments = column_moments(df, cols).collect()
     by_col = {r["column_name"]: r for r in moments}
+    total = df.count() if propagate_nulls else None
     out = [F.col(k) for k in keep]
     for c in cols:
         mean, sd = by_col[c]["mean"], by_col[c]["sd"]
-        if mean is None or not sd:
+        incomplete = propagate_nulls and by_col[c]["n"] != total
+        if mean is None or not sd or incomplete:
             out.append(F.lit(None).cast("double").alias(f"{prefix}{c}"))
         else:
             out.append(((F.col(c) - F.lit(mean)) / F.lit(sd)).alias(f"{prefix}{c}"))

@@ -34,15 +34,21 @@ def to_long(df: DataFrame, ids: Sequence[str], cols: Sequence[str],
 
 
 def standardise_long(long: DataFrame, by: str = "series", value: str = "value",
-                     out: str = "z") -> DataFrame:
-    """Add ``(value - mean) / sd`` within each ``by`` group, NULLs skipped.
+                     out: str = "z", propagate_nulls: bool = False) -> DataFrame:
+    """Add ``(value - mean) / sd`` within each ``by`` group.
 
     The moments are one row per group, joined back on the group key. A group
-    whose sample deviation is zero or undefined gets NULL throughout.
+    whose sample deviation is zero or undefined gets NULL throughout. NULLs are
+    skipped by default; with ``propagate_nulls`` a group holding any NULL value
+    is NULL throughout.
     """
-    moments = long.groupBy(by).agg(F.avg(value).alias("_mean"), F.stddev_samp(value).alias("_sd"))
-    z = F.when(F.col("_sd") > 0, (F.col(value) - F.col("_mean")) / F.col("_sd"))
-    return long.join(moments, by, "left").withColumn(out, z).drop("_mean", "_sd")
+    moments = long.groupBy(by).agg(F.avg(value).alias("_mean"), F.stddev_samp(value).alias("_sd"),
+                                   F.count_if(F.col(value).isNull()).alias("_nulls"))
+    usable = F.col("_sd") > 0
+    if propagate_nulls:
+        usable = usable & (F.col("_nulls") == 0)
+    z = F.when(usable, (F.col(value) - F.col("_mean")) / F.col("_sd"))
+    return long.join(moments, by, "left").withColumn(out, z).drop("_mean", "_sd", "_nulls")
 
 
 def series_moments(long: DataFrame, by: str = "series", value: str = "value") -> DataFrame:

@@ -15,8 +15,8 @@ from pathlib import Path
 _DOMAINS = ["quotes", "quote_files", "loans", "gdp", "evaluation", "admissions", "passengers", "streams"]
 
 
-def reference_sql() -> dict[str, str]:
-    """Reference SQL of every job that has one, keyed by job name."""
+def check_sql() -> dict[str, str]:
+    """SQL of every job that has one, keyed by job name."""
     out: dict[str, str] = {}
     for domain in _DOMAINS:
         folder = Path(__file__).parent / domain

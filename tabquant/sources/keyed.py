@@ -44,11 +44,15 @@ def append_new_keys(spark: SparkSession, rows: DataFrame, table: str,
                     keys: Sequence[str], order: Sequence[str]) -> None:
     """Append to ``table`` the first row of each key that the table does not hold yet.
 
-    ``rows`` must have the table's columns; they are inserted by position. The
-    stored side contributes only its key columns to the anti-join.
+    ``rows`` must have the table's columns; they are inserted by position. Rows
+    with a NULL key part are left out, as a primary key admits none. The stored
+    side contributes only its key columns to the anti-join.
     """
     stored = spark.table(table).select(*keys)
-    fresh = keep_first(rows, keys, order).join(stored, list(keys), "left_anti")
+    complete = rows
+    for k in keys:
+        complete = complete.where(F.col(k).isNotNull())
+    fresh = keep_first(complete, keys, order).join(stored, list(keys), "left_anti")
     fresh.select(*spark.table(table).columns).write.insertInto(table)
 
 

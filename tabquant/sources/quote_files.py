@@ -189,7 +189,7 @@ def drop_header_by_first_field(lines: DataFrame, token: str = "Date") -> DataFra
 def split_plain_fields(lines: DataFrame) -> DataFrame:
     """Split each line (one trailing CR removed) on plain commas.
 
-    Follows the common string-split contract: quotes get no special treatment,
+    Follows the common string-split rule: quotes get no special treatment,
     nothing is trimmed, trailing empty fields are dropped and an empty line
     gives one empty field.
     """

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tabquant.plans import admissions, passengers, reference_sql
+from tabquant.plans import admissions, passengers, check_sql
 from tests.oracle import assert_same, duck
 
 SQL_JOBS = [(admissions, n) for n in [
@@ -19,7 +19,7 @@ SQL_JOBS = [(admissions, n) for n in [
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_job_matches_sql(spark, request, module, name, which):
     tables = request.getfixturevalue(which)
-    assert_same(getattr(module, name)(spark, tables), duck(tables), reference_sql()[name])
+    assert_same(getattr(module, name)(spark, tables), duck(tables), check_sql()[name])
 
 
 def _xy(spark, tables, train_only_ids=None):

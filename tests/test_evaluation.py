@@ -1,4 +1,4 @@
-"""Evaluation jobs against reference SQL, hand-worked cases, Spark ML and brute force."""
+"""Evaluation jobs against SQL stating their results, hand-worked cases, Spark ML and brute force."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from tabquant.operators import metrics
-from tabquant.plans import evaluation, reference_sql
+from tabquant.plans import evaluation, check_sql
 from tests.oracle import assert_same, duck
 
 SQL_JOBS = ["accuracy_by_model", "error_rate_by_model", "confusion_counts_by_model",
@@ -24,7 +24,7 @@ SQL_JOBS = ["accuracy_by_model", "error_rate_by_model", "confusion_counts_by_mod
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_job_matches_sql(spark, request, name, which):
     tables = request.getfixturevalue(which)
-    assert_same(getattr(evaluation, name)(spark, tables), duck(tables), reference_sql()[name])
+    assert_same(getattr(evaluation, name)(spark, tables), duck(tables), check_sql()[name])
 
 
 @pytest.fixture(scope="module")

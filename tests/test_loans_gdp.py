@@ -1,4 +1,4 @@
-"""Loan and GDP jobs against their reference SQL, plus hand-worked cases."""
+"""Loan and GDP jobs against the SQL stating their results, plus hand-worked cases."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import json
 import pytest
 
 from tabquant.operators import frames, series
-from tabquant.plans import gdp, loans, reference_sql
+from tabquant.plans import gdp, loans, check_sql
 from tests.oracle import assert_same, duck
 
 LOAN_JOBS = ["select_loan_positions", "mean_population_by_loan_type", "means_by_ethnicity",
@@ -20,14 +20,14 @@ GDP_JOBS = ["gdp_moments", "gdp_zscores", "gdp_time_index", "gdp_series_long",
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_loan_job_matches_sql(spark, request, name, which):
     tables = request.getfixturevalue(which)
-    assert_same(getattr(loans, name)(spark, tables), duck(tables), reference_sql()[name])
+    assert_same(getattr(loans, name)(spark, tables), duck(tables), check_sql()[name])
 
 
 @pytest.mark.parametrize("name", GDP_JOBS)
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_gdp_job_matches_sql(spark, request, name, which):
     tables = request.getfixturevalue(which)
-    assert_same(getattr(gdp, name)(spark, tables), duck(tables), reference_sql()[name])
+    assert_same(getattr(gdp, name)(spark, tables), duck(tables), check_sql()[name])
 
 
 def test_complete_rows_only(spark):
@@ -71,3 +71,13 @@ def test_loan_documents_round_trip(spark, sf001, scratch):
     for row in sample:
         expected = {k: v for k, v in row.asDict().items() if v is not None}
         assert by_id[row["record_id"]] == expected
+
+
+def test_propagate_nulls_blanks_incomplete_columns(spark):
+    df = spark.createDataFrame([(1, 1.0, 5.0), (2, 2.0, 6.0), (3, None, 7.0)], "id int, a double, b double")
+    got = {r["id"]: (r["z_a"], r["z_b"]) for r in
+           frames.zscore_columns(df, ["a", "b"], ["id"], propagate_nulls=True).collect()}
+    assert got == {1: (None, -1.0), 2: (None, 0.0), 3: (None, 1.0)}
+    long = series.to_long(df, ["id"], ["a", "b"])
+    z = {(r["id"], r["series"]): r["z"] for r in series.standardise_long(long, propagate_nulls=True).collect()}
+    assert z[(1, "a")] is None and z[(3, "b")] == 1.0

@@ -1,4 +1,4 @@
-"""Raw quote line jobs against their reference SQL, plus file scans and hand-worked cases."""
+"""Raw quote line jobs against the SQL stating their results, plus file scans and hand-worked cases."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabquant.plans import quote_files as jobs
-from tabquant.plans import reference_sql
+from tabquant.plans import check_sql
 from tabquant.sources import quote_files as qf
 from tests.oracle import assert_same, duck
 
@@ -26,7 +26,7 @@ def sf01(data_root):
 @pytest.mark.parametrize("which", ["sf001", "sf01", "odd"])
 def test_job_matches_sql(spark, request, name, which):
     tables = request.getfixturevalue(which)
-    assert_same(getattr(jobs, name)(spark, tables), duck(tables), reference_sql()[name])
+    assert_same(getattr(jobs, name)(spark, tables), duck(tables), check_sql()[name])
 
 
 def _lines(spark, values, file_name="abcd1.us.txt"):

@@ -1,4 +1,4 @@
-"""Quote jobs against their reference SQL, plus hand-worked cases."""
+"""Quote jobs against the SQL stating their results, plus hand-worked cases."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import Row
 
 from tabquant.operators import quotes as ops
 from tabquant.plans import quotes as jobs
-from tabquant.plans import reference_sql
+from tabquant.plans import check_sql
 from tests.oracle import assert_same, duck
 
 SQL_CHECKED = [
@@ -25,7 +25,7 @@ SQL_CHECKED = [
 def test_job_matches_sql(spark, request, name, which):
     tables = request.getfixturevalue(which)
     job = getattr(jobs, name)
-    assert_same(job(spark, tables), duck(tables), reference_sql()[name])
+    assert_same(job(spark, tables), duck(tables), check_sql()[name])
 
 
 def _quotes(spark, rows):

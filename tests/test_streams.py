@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tabquant.operators import quotes as ops
 from tabquant.plans import quotes as batch
-from tabquant.plans import reference_sql, streams
+from tabquant.plans import check_sql, streams
 from tabquant.sources import quote_files as qf
 from tabquant.sources.keyed import append_new_keys, create_table_if_absent
 from tabquant.streaming import quotes as sq
@@ -25,7 +25,7 @@ STREAM_JOBS = ["stream_large_moves", "stream_align_closes", "stream_yearly_avera
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_stream_job_matches_sql(spark, request, name, which):
     tables = request.getfixturevalue(which)
-    assert_same(getattr(streams, name)(spark, tables), duck(tables), reference_sql()[name])
+    assert_same(getattr(streams, name)(spark, tables), duck(tables), check_sql()[name])
 
 
 def _land_in_load_order(spark, tables, folder, parts):
