@@ -147,6 +147,25 @@ def _report(scored: DataFrame, score: str) -> DataFrame:
         "auc_roc", "auc_pr")
 
 
+def _write_curves(stored: DataFrame, model: str, score: str, output: str) -> None:
+    """Store accuracy, per-threshold precision, recall, F1 and F2, both curves and their areas.
+
+    The threshold table is stored once and every report reads it.
+    """
+    single = stored.withColumn("model", F.lit(model))
+    table = replace_parquet(metrics.threshold_table(single, score=score), f"{output}/thresholds")
+    write_parquet(metrics.accuracy(single), f"{output}/accuracy")
+    keys = ["model", "threshold"]
+    by_threshold = metrics.precision_by_threshold(table) \
+        .join(metrics.recall_by_threshold(table), keys) \
+        .join(metrics.f1_by_threshold(table), keys) \
+        .join(metrics.fbeta_by_threshold(table, 2.0).withColumnRenamed("fbeta", "f2"), keys)
+    write_parquet(by_threshold, f"{output}/by_threshold")
+    write_parquet(metrics.pr_curve(table), f"{output}/pr_curve")
+    write_parquet(metrics.roc_curve(table), f"{output}/roc_curve")
+    write_parquet(metrics.curve_areas(table), f"{output}/areas")
+
+
 def _naive_bayes_split(spark: SparkSession, tables_dir: str, output: str) -> tuple[DataFrame, int]:
     """Fit on the training rows, store the scored test rows; returns them and the training count."""
     split, train, test = _split_vectors(spark, tables_dir)
@@ -161,8 +180,9 @@ def naive_bayes_admissions(spark: SparkSession, tables_dir: str, output: str | N
     """Split 70/30, fit naive Bayes on training rows, score the test rows and store its quality.
 
     Stores the test predictions, a one-row quality report (training and test
-    counts, accuracy, confusion counts, curve areas of the 0/1 predictions) and
-    the confusion matrix under ``output``; returns the stored predictions.
+    counts, accuracy, confusion counts, curve areas of the 0/1 predictions), the
+    confusion matrix and the threshold curves under ``output``; returns the
+    stored predictions.
     """
     output = output or new_work_folder(spark, "naive_bayes_admissions")
     stored, train_rows = _naive_bayes_split(spark, tables_dir, output)
@@ -171,6 +191,7 @@ def naive_bayes_admissions(spark: SparkSession, tables_dir: str, output: str | N
     write_parquet(report, f"{output}/report")
     write_parquet(metrics.confusion_matrix(stored.withColumn("model", F.lit("naive_bayes"))),
                   f"{output}/confusion_matrix")
+    _write_curves(stored, "naive_bayes", "prediction", f"{output}/curves")
     return stored
 
 
@@ -243,15 +264,5 @@ def logistic_admissions(spark: SparkSession, tables_dir: str, output: str | None
     model = clf.logistic_fit(train, 0.0)
     scored = clf.logistic_probability(model, test).select(KEY, "label", "probability", "prediction")
     stored = replace_parquet(scored, f"{output}/predictions")
-    single = stored.withColumn("model", F.lit("logistic"))
-    table = replace_parquet(metrics.threshold_table(single, score="probability"), f"{output}/thresholds")
-    write_parquet(metrics.accuracy(single), f"{output}/accuracy")
-    by_threshold = metrics.precision_by_threshold(table) \
-        .join(metrics.recall_by_threshold(table), ["model", "threshold"]) \
-        .join(metrics.f1_by_threshold(table), ["model", "threshold"]) \
-        .join(metrics.fbeta_by_threshold(table, 2.0).withColumnRenamed("fbeta", "f2"), ["model", "threshold"])
-    write_parquet(by_threshold, f"{output}/by_threshold")
-    write_parquet(metrics.pr_curve(table), f"{output}/pr_curve")
-    write_parquet(metrics.roc_curve(table), f"{output}/roc_curve")
-    write_parquet(metrics.curve_areas(table), f"{output}/areas")
+    _write_curves(stored, "logistic", "probability", output)
     return stored
