@@ -8,6 +8,7 @@ columns (``vector_to_array``), so results hold no vector types.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -195,26 +196,45 @@ def pipeline_probability(model: PipelineModel, rows: DataFrame) -> DataFrame:
         .withColumn("prediction", (F.col("probability") > 0.5).cast("double"))
 
 
+def fit_concurrently(fits: Sequence[Callable[[], object]], parallelism: int) -> list:
+    """Run independent model fits as concurrent Spark jobs, as a parallel model search does.
+
+    Each callable submits its own jobs; with ``parallelism`` above one they
+    share the cluster instead of queueing one after another.
+    """
+    if parallelism <= 1 or len(fits) <= 1:
+        return [fit() for fit in fits]
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(fits))) as pool:
+        return list(pool.map(lambda fit: fit(), fits))
+
+
 def cross_validate(rows: DataFrame, estimator: Estimator, fold_col: str,
-                   score: Callable[[object, DataFrame], DataFrame], folds: int) -> DataFrame:
+                   score: Callable[[object, DataFrame], DataFrame], folds: int,
+                   parallelism: int = 4, refit: bool = False):
     """Per-fold held-out accuracy: fit on the other folds, score the fold.
 
     ``score(model, rows)`` must add a ``prediction`` column. The rows are
     persisted (memory, spilling to disk) for the repeated fits and released
-    before returning; the result is a small DataFrame of one row per fold:
-    ``fold`` (text), ``n_rows`` and ``accuracy``. Every fitted stage of the
-    estimator sees only the training folds.
+    before returning; folds are fitted ``parallelism`` at a time. The result is
+    a small DataFrame of one row per fold: ``fold`` (text), ``n_rows`` and
+    ``accuracy``. Every fitted stage of the estimator sees only the training
+    folds. With ``refit`` the estimator is also fitted on all rows, alongside
+    the folds, and ``(per_fold, model)`` is returned.
     """
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        fits = [lambda k=k: estimator.fit(rows.where(F.col(fold_col) != k)) for k in range(folds)]
+        if refit:
+            fits.append(lambda: estimator.fit(rows))
+        models = fit_concurrently(fits, parallelism)
         results = []
-        for k in range(folds):
-            model = estimator.fit(rows.where(F.col(fold_col) != k))
+        for k, model in enumerate(models[:folds]):
             scored = score(model, rows.where(F.col(fold_col) == k))
             results.append(scored.agg(
                 F.lit(str(k)).alias("fold"), F.count(F.lit(1)).alias("n_rows"),
                 F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy")))
         per_fold = reduce(DataFrame.unionByName, results)
-        return per_fold.sparkSession.createDataFrame(per_fold.collect(), per_fold.schema)
+        per_fold = per_fold.sparkSession.createDataFrame(per_fold.collect(), per_fold.schema)
+        return (per_fold, models[folds]) if refit else per_fold
     finally:
         rows.unpersist()

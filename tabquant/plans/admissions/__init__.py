@@ -97,20 +97,24 @@ def ridge_logistic_weights(spark: SparkSession, tables_dir: str, reg: float = 0.
 
 
 def ridge_weight_path(spark: SparkSession, tables_dir: str,
-                      regs: Sequence[float] = (0.0, 0.001, 0.01, 0.1, 1.0)) -> DataFrame:
+                      regs: Sequence[float] = (0.0, 0.001, 0.01, 0.1, 1.0),
+                      parallelism: int = 5) -> DataFrame:
     """Weights and their Euclidean length for each penalty: how the penalty shrinks them.
 
-    The feature vectors are cached once and every penalty is fitted on them.
+    The feature vectors are cached once and the penalties are fitted on them
+    as concurrent jobs.
     """
     vectors = _vectors(_points(spark, tables_dir)).cache()
     try:
-        rows = []
-        for reg in regs:
-            w = clf.logistic_fit(vectors, reg).coefficients.toArray()
-            norm = float(sum(x * x for x in w) ** 0.5)
-            rows += [(float(reg), f, float(w[j]), norm) for j, f in enumerate(FEATURES)]
+        models = clf.fit_concurrently([lambda r=r: clf.logistic_fit(vectors, r) for r in regs],
+                                      parallelism)
     finally:
         vectors.unpersist()
+    rows = []
+    for reg, model in zip(regs, models):
+        w = model.coefficients.toArray()
+        norm = float(sum(x * x for x in w) ** 0.5)
+        rows += [(float(reg), f, float(w[j]), norm) for j, f in enumerate(FEATURES)]
     return spark.createDataFrame(rows, "reg double, feature string, weight double, norm double")
 
 

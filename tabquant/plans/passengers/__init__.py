@@ -71,11 +71,12 @@ def passenger_cross_validation(spark: SparkSession, tables_dir: str, folds: int
     output = output or new_work_folder(spark, "passenger_cross_validation")
     rows = _valid(spark, tables_dir, folds, seed)
     pipeline = clf.forest_pipeline(NUMERIC, CATEGORICAL, trees=2, depth=5, seed=seed)
-    per_fold = clf.cross_validate(rows, pipeline, "fold", clf.pipeline_probability, folds)
+    per_fold, model = clf.cross_validate(rows, pipeline, "fold", clf.pipeline_probability, folds,
+                                         refit=True)
     stored = replace_parquet(per_fold, f"{output}/folds")
     mean = stored.agg(F.lit("mean").alias("fold"), F.lit(None).cast("bigint").alias("n_rows"),
                       F.avg("accuracy").alias("accuracy"))
-    pipeline.fit(rows).write().overwrite().save(f"{output}/model")
+    model.write().overwrite().save(f"{output}/model")
     return stored.unionByName(mean)
 
 
