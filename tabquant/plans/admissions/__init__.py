@@ -22,7 +22,9 @@ from tabquant.operators import classifiers as clf
 from tabquant.operators import metrics
 from tabquant.session import new_work_folder
 from tabquant.sources.sinks import replace_parquet, write_parquet
+from tabquant.sources.quote_files import drop_header_by_first_field
 from tabquant.sources.tables import read_table
+from tabquant.sources.text import scan_text
 
 FEATURES = ["gre", "gpa", "rank"]
 KEY = "applicant_id"
@@ -34,6 +36,25 @@ def _points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clf.labelled_points(admissions, "label", FEATURES, KEY)
 
 
+def points_from_lines(lines: DataFrame, columns: Sequence[str] = (KEY, "admit", *FEATURES),
+                      header_token: str = KEY) -> DataFrame:
+    """Admissions rows from raw comma-separated text lines.
+
+    Every header line (first field equal to ``header_token``, however often it
+    recurs) is dropped, the rest are split on commas and each field is trimmed
+    and cast; a line whose gre or gpa cannot be read is left out, as is one
+    without the key.
+    """
+    body = drop_header_by_first_field(lines.withColumnRenamed(lines.columns[0], "value"), header_token)
+    fields = F.split(F.col("value"), ",", -1)
+    parsed = body.select(*[F.trim(F.get(fields, i)).alias(c) for i, c in enumerate(columns)])
+    typed = parsed.select(F.col(KEY).try_cast("bigint").alias(KEY),
+                          F.col("admit").try_cast("double").alias("label"),
+                          *[F.col(f).try_cast("double").alias(f) for f in FEATURES])
+    return clf.labelled_points(typed.where(F.col(KEY).isNotNull() & F.col("label").isNotNull()),
+                               "label", FEATURES, KEY)
+
+
 def _vectors(points: DataFrame) -> DataFrame:
     return clf.assemble(points, FEATURES)
 
@@ -127,8 +148,9 @@ def logistic_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ train, score, report
 
-def _split_vectors(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    split = _vectors(_split(_points(spark, tables_dir)))
+def _split_vectors(spark: SparkSession, tables_dir: str | None,
+                   points: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    split = _vectors(_split(points if points is not None else _points(spark, tables_dir)))
     return split, split.where("is_train"), split.where("NOT is_train")
 
 
@@ -170,9 +192,10 @@ def _write_curves(stored: DataFrame, model: str, score: str, output: str) -> Non
     write_parquet(metrics.curve_areas(table), f"{output}/areas")
 
 
-def _naive_bayes_split(spark: SparkSession, tables_dir: str, output: str) -> tuple[DataFrame, int]:
+def _naive_bayes_split(spark: SparkSession, tables_dir: str, output: str,
+                       points: DataFrame | None = None) -> tuple[DataFrame, int]:
     """Fit on the training rows, store the scored test rows; returns them and the training count."""
-    split, train, test = _split_vectors(spark, tables_dir)
+    split, train, test = _split_vectors(spark, tables_dir, points)
     model = clf.naive_bayes_fit(train)
     scored = clf.naive_bayes_log_odds(model, test).select(KEY, "label", "prediction")
     stored = replace_parquet(scored, f"{output}/predictions")
@@ -180,16 +203,17 @@ def _naive_bayes_split(spark: SparkSession, tables_dir: str, output: str) -> tup
     return stored, train_rows
 
 
-def naive_bayes_admissions(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def naive_bayes_admissions(spark: SparkSession, tables_dir: str, output: str | None = None,
+                           points: DataFrame | None = None) -> DataFrame:
     """Split 70/30, fit naive Bayes on training rows, score the test rows and store its quality.
 
     Stores the test predictions, a one-row quality report (training and test
     counts, accuracy, confusion counts, curve areas of the 0/1 predictions), the
     confusion matrix and the threshold curves under ``output``; returns the
-    stored predictions.
+    stored predictions. ``points`` replaces the admissions table as input.
     """
     output = output or new_work_folder(spark, "naive_bayes_admissions")
-    stored, train_rows = _naive_bayes_split(spark, tables_dir, output)
+    stored, train_rows = _naive_bayes_split(spark, tables_dir, output, points)
     report = _report(stored, "prediction").drop("model") \
         .select(F.lit(train_rows).cast("bigint").alias("train_rows"), "*")
     write_parquet(report, f"{output}/report")
@@ -199,6 +223,16 @@ def naive_bayes_admissions(spark: SparkSession, tables_dir: str, output: str | N
     return stored
 
 
+def naive_bayes_from_text(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
+    """Naive Bayes on admissions read from raw text lines with header lines.
+
+    Lines are read as text, header lines dropped, fields split and cast, then
+    the same split, fit, scoring and reports as :func:`naive_bayes_admissions`.
+    """
+    points = points_from_lines(scan_text(spark, path))
+    return naive_bayes_admissions(spark, None, output, points)
+
+
 def naive_bayes_split_evaluation(spark: SparkSession, tables_dir: str,
                                  output: str | None = None) -> DataFrame:
     """One row of held-out naive Bayes quality: counts, accuracy, confusion counts, curve areas."""

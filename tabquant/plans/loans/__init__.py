@@ -15,6 +15,7 @@ from tabquant.operators import frames
 from tabquant.session import new_work_folder
 from tabquant.sources.sinks import write_documents
 from tabquant.sources.tables import read_table
+from tabquant.sources.text import scan_csv_headerless
 
 # Positions kept by the loan summary, 1-based, position 22 twice.
 SUMMARY_POSITIONS = [3, 4, 5, 6, 7, 8, 9, 10, 11, 12, 15, 17, 18, 19, 20, 21, 22, 22,
@@ -62,29 +63,48 @@ def loan_zscores(spark: SparkSession, tables_dir: str) -> DataFrame:
         ["population", "minority_population", "hud_median_family_income"], keep=["record_id"])
 
 
-def loan_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Read records by position, keep the 24 summary columns and summarise two groupings.
+def summarise_positional(records: DataFrame, names: dict[str, str] | None = None) -> DataFrame:
+    """The two loan summaries over records whose columns are named ``V1..Vn`` by position.
 
     ``population_by_loan_type``: mean of V3 per V19. ``income_by_ethnicity``:
-    means of V4 and V8 per V44 over rows holding both. Result rows are long:
-    (summary, group_key, measure, mean_value, n), measures named by their
-    source columns.
+    means of V4 and V8 per V44 over rows holding both. Rows are long:
+    (summary, group_key, measure, mean_value, n); ``names`` maps positional
+    names to the measure names reported (positional names when absent).
     """
-    loans = _loans(spark, tables_dir)
-    names = {f"V{i}": c for i, c in enumerate(loans.columns, start=1)}
-    kept = frames.select_positions(frames.positional(loans), SUMMARY_POSITIONS)
+    names = names or {}
+    kept = frames.select_positions(records, SUMMARY_POSITIONS)
 
     def summary(label: str, key: str, measures: list[str]) -> DataFrame:
         means = frames.complete_group_means(kept, key, measures, measures)
-        entries = F.array(*[F.struct(F.lit(names[m]).alias("measure"),
+        entries = F.array(*[F.struct(F.lit(names.get(m, m)).alias("measure"),
                                      F.col(m).cast("double").alias("mean_value")) for m in measures])
-        return means.select(F.lit(label).alias("summary"), F.col(key).alias("group_key"),
+        return means.select(F.lit(label).alias("summary"), F.col(key).cast("string").alias("group_key"),
                             F.inline(entries), "n")
 
     return summary("population_by_loan_type", "V19", ["V3"]).unionByName(
         summary("income_by_ethnicity", "V44", ["V4", "V8"]))
 
 
+def loan_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read records by position, keep the 24 summary columns and summarise two groupings.
+
+    Measures are reported under the stored column names of their positions.
+    """
+    loans = _loans(spark, tables_dir)
+    names = {f"V{i}": c for i, c in enumerate(loans.columns, start=1)}
+    return summarise_positional(frames.positional(loans), names)
+
+
+def loan_summaries_from_file(spark: SparkSession, path: str,
+                             names: dict[str, str] | None = None) -> DataFrame:
+    """The loan summaries of a headerless delimited file of records.
+
+    Columns are named ``V1..Vn`` by position with types inferred and ``NA`` read
+    as missing; an empty text key counts as missing, as in ``loan_summaries``.
+    """
+    return summarise_positional(scan_csv_headerless(spark, path), names)
+
+
 def loan_document_import(spark: SparkSession, tables_dir: str,
                          target: str | None = None) -> DataFrame:
     """Store every record as one flat JSON document (NULL columns left out) in a JSON Lines folder."""

@@ -101,3 +101,33 @@ def test_append_by_position_never_replaces(spark, scratch):
     append_new_keys(spark, later, "positional_keyed", ["k"], ["o"])
     got = sorted(tuple(r) for r in spark.table("positional_keyed").collect())
     assert got == [("a", 1), ("b", 2), ("c", 3)]
+
+
+def test_admission_points_from_text_lines(spark, scratch):
+    from tabquant.plans.admissions import points_from_lines
+    path = _write(f"{scratch}/adm_text", "part-0.csv",
+                  "applicant_id,admit,gre,gpa,rank\n1,1, 380 ,3.61,3\n2,0,,3.0,2\n"
+                  "applicant_id,admit,gre,gpa,rank\n3,0,660,NA,1\n4,1,800,4.0,1\n")
+    got = sorted(tuple(r) for r in points_from_lines(text.scan_text(spark, path)).collect())
+    assert got == [(1, 1.0, 380.0, 3.61, 3.0), (4, 1.0, 800.0, 4.0, 1.0)]
+
+
+def test_loan_summaries_from_headerless_file(spark, scratch):
+    from tabquant.plans.loans import loan_summaries_from_file
+    width = 47
+    def line(v3, v4, v8, v19, v44):
+        cells = ["x"] * width
+        cells[2], cells[3], cells[7], cells[18], cells[43] = v3, v4, v8, v19, v44
+        return ",".join(cells)
+    rows = [line("100", "10.0", "50000", "FHA", "Hispanic"), line("300", "NA", "60000", "FHA", "Hispanic"),
+            line("NA", "30.0", "70000", "VA", "Hispanic"), line("50", "20.0", "80000", '""', "Other")]
+    path = _write(f"{scratch}/loan_csv", "part-0.csv", "\n".join(rows) + "\n")
+    got = {(r["summary"], r["group_key"], r["measure"]): (r["mean_value"], r["n"])
+           for r in loan_summaries_from_file(spark, path).collect()}
+    assert got == {
+        ("population_by_loan_type", "FHA", "V3"): (200.0, 2),
+        ("income_by_ethnicity", "Hispanic", "V4"): (20.0, 2),
+        ("income_by_ethnicity", "Hispanic", "V8"): (60000.0, 2),
+        ("income_by_ethnicity", "Other", "V4"): (20.0, 1),
+        ("income_by_ethnicity", "Other", "V8"): (80000.0, 1),
+    }
