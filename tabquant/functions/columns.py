@@ -25,8 +25,12 @@ def col(c: str | Column) -> Column:
 
 
 def exact_price(c: str | Column) -> Column:
-    """A price as an exact decimal rounded half-up to five places."""
-    return col(c).cast(PRICE_TYPE)
+    """A price as an exact decimal rounded half-up to five places.
+
+    A price that does not fit ``DECIMAL(10,5)`` becomes NULL rather than
+    failing the whole job.
+    """
+    return col(c).try_cast(PRICE_TYPE)
 
 
 def percent_change(open_: str | Column, close: str | Column) -> Column:

@@ -93,3 +93,9 @@ def test_store_aligned_closes_replaces(spark, sf0001, scratch):
     n1 = jobs.store_aligned_closes(spark, sf0001, target=target).count()
     n2 = jobs.store_aligned_closes(spark, sf0001, target=target).count()
     assert n1 == n2 == jobs.align_closes(spark, sf0001).count()
+
+
+def test_price_out_of_range_gives_null_not_failure(spark):
+    q = _quotes(spark, [("A", dt.date(2020, 1, 2), 150000.0, 150010.0), ("A", dt.date(2020, 1, 3), 10.0, 11.0)])
+    got = sorted((r["dt"], r["pct_change"]) for r in ops.with_percent_change(q).collect())
+    assert got == [(dt.date(2020, 1, 2), None), (dt.date(2020, 1, 3), Decimal("10.00000"))]
