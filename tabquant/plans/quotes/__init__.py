@@ -99,16 +99,18 @@ def store_aligned_closes(spark: SparkSession, tables_dir: str,
 
 
 def quote_key_merge(spark: SparkSession, tables_dir: str, table: str | None = None,
-                    location: str | None = None) -> DataFrame:
+                    location: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Merge quote loads into a table keyed by (symbol, dt); a stored key is never replaced.
 
     Within the loads the earliest ``loaded_at`` of a key wins, so restatements
     never displace the first load. Rerunning with loads already applied appends
-    nothing.
+    nothing. With ``partition_by=["dt"]`` the table is stored by date and each
+    append compares only with the dates it brings.
     """
     quotes = _quotes(spark, tables_dir)
     location = location or new_work_folder(spark, "quote_keyed")
     table = table or unique_table_name("quote_keyed", location)
-    create_table_if_absent(spark, table, quotes.schema, location)
-    append_new_keys(spark, quotes, table, QUOTE_KEY, ["loaded_at"])
-    return spark.table(table)
+    create_table_if_absent(spark, table, quotes.schema, location, partition_by)
+    append_new_keys(spark, quotes, table, QUOTE_KEY, ["loaded_at"],
+                    prune_by=partition_by[0] if partition_by else None)
+    return spark.table(table).select(*quotes.columns)

@@ -101,10 +101,15 @@ def stream_parse_quote_files(spark: SparkSession, tables_dir: str,
 
 
 def stream_quote_key_merge(spark: SparkSession, tables_dir: str, output: str | None = None,
-                           table: str | None = None) -> DataFrame:
-    """Upsert streamed quote loads into a table keyed by (symbol, dt), first load kept."""
+                           table: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Upsert streamed quote loads into a table keyed by (symbol, dt), first load kept.
+
+    ``partition_by=["dt"]`` stores the table by date so each micro-batch only
+    compares with the dates it brings.
+    """
     output = output or new_work_folder(spark, "stream_key_merge")
     table = table or unique_table_name("stream_quote_keyed", output)
     sq.merge_into_keyed_table(_quote_stream(spark, tables_dir), table, f"{output}/table",
-                              ["symbol", "dt"], ["loaded_at"], f"{output}/checkpoint")
-    return spark.table(table)
+                              ["symbol", "dt"], ["loaded_at"], f"{output}/checkpoint",
+                              partition_by=partition_by)
+    return spark.table(table).select(*sq.QUOTE_SCHEMA.fieldNames())

@@ -33,22 +33,37 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
 
 
 def create_table_if_absent(spark: SparkSession, table: str, schema: StructType,
-                           location: str) -> None:
-    """``CREATE TABLE IF NOT EXISTS`` a Parquet table with ``schema`` at ``location``."""
+                           location: str, partition_by: Sequence[str] = ()) -> None:
+    """``CREATE TABLE IF NOT EXISTS`` a Parquet table with ``schema`` at ``location``.
+
+    ``partition_by`` names columns to partition the stored files by (for a
+    keyed quote table, the date), so appends can prune what they compare with.
+    """
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet "
+    partitioning = (" PARTITIONED BY (" + ", ".join(f"`{c}`" for c in partition_by) + ")"
+                    if partition_by else "")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet{partitioning} "
               f"LOCATION '{location}'")
 
 
 def append_new_keys(spark: SparkSession, rows: DataFrame, table: str,
-                    keys: Sequence[str], order: Sequence[str]) -> None:
+                    keys: Sequence[str], order: Sequence[str], prune_by: str | None = None,
+                    max_prune_values: int = 10_000) -> None:
     """Append to ``table`` the first row of each key that the table does not hold yet.
 
-    ``rows`` must have the table's columns; they are inserted by position. Rows
-    with a NULL key part are left out, as a primary key admits none. The stored
-    side contributes only its key columns to the anti-join.
+    ``rows`` must have the table's columns; they are matched by name and
+    inserted in the table's column order. Rows with a NULL key part are left
+    out, as a primary key admits none. The stored side contributes only its key
+    columns to the anti-join. With ``prune_by`` (a key column the table is
+    partitioned by), only the stored partitions holding the batch's values of
+    that column are read: the batch's distinct values (at most
+    ``max_prune_values``, else no pruning) become a partition filter.
     """
     stored = spark.table(table).select(*keys)
+    if prune_by:
+        values = [r[0] for r in rows.select(prune_by).distinct().limit(max_prune_values + 1).collect()]
+        if len(values) <= max_prune_values:
+            stored = stored.where(F.col(prune_by).isin(values))
     complete = rows
     for k in keys:
         complete = complete.where(F.col(k).isNotNull())

@@ -4,12 +4,28 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _check_replaceable(df: DataFrame, path: str) -> None:
+    """Refuse to replace a folder unless it is absent, empty, or holds the same columns.
+
+    Replacing is meant for a job's own earlier output; a folder of Parquet with
+    other columns is someone else's data and is left alone.
+    """
+    try:
+        existing = df.sparkSession.read.parquet(path).columns
+    except AnalysisException:
+        return
+    if sorted(existing) != sorted(df.columns):
+        raise ValueError(f"{path} holds other data ({existing}); not replacing it")
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Store ``df`` as a Parquet folder, replacing what the folder held."""
+    """Store ``df`` as a Parquet folder, replacing an earlier output of the same columns."""
+    _check_replaceable(df, path)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

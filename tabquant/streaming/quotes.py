@@ -90,17 +90,22 @@ def rewrite_each_batch(stream: DataFrame, output: str, checkpoint: str,
 
 def merge_into_keyed_table(stream: DataFrame, table: str, location: str, keys: Sequence[str],
                            order: Sequence[str], checkpoint: str, wait: bool = True,
-                           trigger: dict | None = None) -> StreamingQuery:
+                           trigger: dict | None = None,
+                           partition_by: Sequence[str] = ()) -> StreamingQuery:
     """Upsert each micro-batch into a keyed table, keeping the first load of every key.
 
     Within a batch the row that sorts first by ``order`` wins; a key the table
     already holds is never replaced, which also makes a replayed batch a no-op.
+    With ``partition_by`` (a key column such as the date) the table is stored
+    by it and each batch compares only with the partitions it touches, so the
+    cost of a batch does not grow with the whole table.
     """
     spark = stream.sparkSession
-    create_table_if_absent(spark, table, stream.schema, location)
+    create_table_if_absent(spark, table, stream.schema, location, partition_by)
+    prune_by = partition_by[0] if partition_by else None
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        append_new_keys(batch.sparkSession, batch, table, keys, order)
+        append_new_keys(batch.sparkSession, batch, table, keys, order, prune_by=prune_by)
 
     writer = (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
               .trigger(**(trigger or {"availableNow": True})))

@@ -131,3 +131,12 @@ def test_loan_summaries_from_headerless_file(spark, scratch):
         ("income_by_ethnicity", "Other", "V4"): (20.0, 1),
         ("income_by_ethnicity", "Other", "V8"): (80000.0, 1),
     }
+
+
+def test_replace_refuses_other_data(spark, scratch):
+    import pytest
+    other = spark.createDataFrame([(1,)], "something_else int")
+    other.write.parquet(f"{scratch}/not_ours")
+    with pytest.raises(ValueError):
+        sinks.replace_parquet(spark.createDataFrame([(1, "a")], "k int, v string"), f"{scratch}/not_ours")
+    assert spark.read.parquet(f"{scratch}/not_ours").count() == 1

@@ -101,3 +101,18 @@ def test_parse_stream_partitions_every_line(spark, sf001, scratch):
     lines = spark.read.parquet(f"{sf001}/quote_lines.parquet")
     kinds = {r["kind"]: r["count"] for r in qf.classify_lines(lines).groupBy("kind").count().collect()}
     assert typed == kinds.get("parsed", 0) and rejected == kinds.get("rejected", 0)
+
+
+def test_date_partitioned_merge_prunes_and_matches(spark, sf0001, scratch):
+    out = os.path.join(scratch, "partitioned_merge")
+    landing = os.path.join(scratch, "landing_partitioned")
+    quotes = _land_in_load_order(spark, sf0001, landing, 3)
+    stream = sq.read_stream(spark, landing, sq.QUOTE_SCHEMA, max_files_per_trigger=1)
+    sq.merge_into_keyed_table(stream, "dated_keyed", f"{out}/table", ["symbol", "dt"], ["loaded_at"],
+                              f"{out}/checkpoint", partition_by=["dt"])
+    got = normalise([tuple(r) for r in spark.table("dated_keyed").select(*quotes.columns).collect()])
+    want = normalise([tuple(r) for r in batch.quote_key_merge(
+        spark, sf0001, table="dated_keyed_batch", location=f"{out}/batch").collect()])
+    assert got == want
+    pruned = spark.table("dated_keyed").where("dt IN (DATE'2019-01-02')").select("symbol", "dt")
+    assert "PartitionFilters: [isnotnull(dt" in pruned._jdf.queryExecution().executedPlan().toString()
