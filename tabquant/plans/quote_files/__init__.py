@@ -38,6 +38,11 @@ def parse_quote_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return qf.parsed_quotes(qf.classify_lines(_lines(spark, tables_dir)))
 
 
+def parse_quote_files(spark: SparkSession, path: str) -> DataFrame:
+    """Typed daily quotes of every valid line of the quote text files under ``path``."""
+    return qf.parsed_quotes(qf.classify_lines(qf.scan_quote_files(spark, path)))
+
+
 def quote_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines that fail parsing, with the first check each fails."""
     return qf.rejected_lines(qf.classify_lines(_lines(spark, tables_dir)))

@@ -58,9 +58,12 @@ def scan_quote_files(spark: SparkSession, path: str) -> DataFrame:
     and a trailing carriage return stays in ``value``. A final LF does not make
     an extra empty line. Quote files are one ticker's history each, small
     enough to be one record; a folder of many files still spreads over tasks.
+    When the files sit in ``file_name=<name>`` folders (as a partitioned write
+    lays them out), that folder name is the file's name.
     """
-    files = (spark.read.text(path, wholetext=True)
-             .select(F.col("_metadata.file_name").alias("file_name"), "value"))
+    raw = spark.read.text(path, wholetext=True)
+    name = F.col("file_name") if "file_name" in raw.columns else F.col("_metadata.file_name")
+    files = raw.select(name.cast("string").alias("file_name"), "value")
     body = F.regexp_replace("value", r"\n\z", "")
     return files.select(
         "file_name",
