@@ -59,7 +59,8 @@ def scan_quote_files(spark: SparkSession, path: str) -> DataFrame:
     an extra empty line. Quote files are one ticker's history each, small
     enough to be one record; a folder of many files still spreads over tasks.
     When the files sit in ``file_name=<name>`` folders (as a partitioned write
-    lays them out), that folder name is the file's name.
+    lays them out), that folder name is the file's name; each such folder then
+    holds one text file.
     """
     raw = spark.read.text(path, wholetext=True)
     name = F.col("file_name") if "file_name" in raw.columns else F.col("_metadata.file_name")

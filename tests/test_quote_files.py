@@ -109,7 +109,7 @@ def test_quote_table_append_twice_adds_nothing(spark, sf0001, scratch):
 def test_scan_names_files_by_their_folder(spark, scratch):
     lines = _lines(spark, ["Date,Open", "2019-01-02,1\r", ""], file_name="wxyz2.us.txt")
     folder = os.path.join(scratch, "quote_folders")
-    lines.select("file_name", "value").write.partitionBy("file_name").text(folder)
+    lines.coalesce(1).select("file_name", "value").write.partitionBy("file_name").text(folder)
     got = sorted(tuple(r) for r in qf.scan_quote_files(spark, folder).collect())
     assert got == [("wxyz2.us.txt", 1, "Date,Open"), ("wxyz2.us.txt", 2, "2019-01-02,1\r"),
                    ("wxyz2.us.txt", 3, "")]
