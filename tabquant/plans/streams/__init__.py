@@ -100,6 +100,22 @@ def stream_parse_quote_files(spark: SparkSession, tables_dir: str,
     return spark.read.parquet(f"{output}/typed")
 
 
+def stream_parse_quote_text_files(spark: SparkSession, path: str,
+                                  output: str | None = None) -> DataFrame:
+    """Parse quote text files as they land in ``path`` into typed quotes and a quarantine.
+
+    Each file is read whole as it arrives, so its lines arrive together and are
+    numbered per file; valid lines append to ``typed``, invalid ones with their
+    reason to ``quarantine``, each with its own checkpoint.
+    """
+    output = output or new_work_folder(spark, "stream_parse_text")
+    classified = sq.classified_lines(sq.read_quote_file_stream(spark, path))
+    sq.append_to_folder(qf.parsed_quotes(classified), f"{output}/typed", f"{output}/checkpoint_typed")
+    sq.append_to_folder(qf.rejected_lines(classified), f"{output}/quarantine",
+                        f"{output}/checkpoint_quarantine")
+    return spark.read.parquet(f"{output}/typed")
+
+
 def stream_quote_key_merge(spark: SparkSession, tables_dir: str, output: str | None = None,
                            table: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Upsert streamed quote loads into a table keyed by (symbol, dt), first load kept.

@@ -51,20 +51,13 @@ _PLAIN_DECIMAL_5 = r"^-?[0-9]+(\.[0-9]{1,5})?$"
 _PLAIN_WHOLE = r"^-?[0-9]+$"
 
 
-def scan_quote_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read quote text files as ``(file_name, line_no, value)`` rows.
+def lines_of_files(files: DataFrame) -> DataFrame:
+    """``(file_name, line_no, value)`` rows from ``(file_name, value)`` whole-file texts.
 
-    Each file is read whole and split on LF, so line numbers are exact per file
-    and a trailing carriage return stays in ``value``. A final LF does not make
-    an extra empty line. Quote files are one ticker's history each, small
-    enough to be one record; a folder of many files still spreads over tasks.
-    When the files sit in ``file_name=<name>`` folders (as a partitioned write
-    lays them out), that folder name is the file's name; each such folder then
-    holds one text file.
+    Texts are split on LF, so line numbers are exact per file and a trailing
+    carriage return stays in ``value``; a final LF does not make an extra
+    empty line.
     """
-    raw = spark.read.text(path, wholetext=True)
-    name = F.col("file_name") if "file_name" in raw.columns else F.col("_metadata.file_name")
-    files = raw.select(name.cast("string").alias("file_name"), "value")
     body = F.regexp_replace("value", r"\n\z", "")
     return files.select(
         "file_name",
@@ -72,6 +65,24 @@ def scan_quote_files(spark: SparkSession, path: str) -> DataFrame:
     ).select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "value")
 
 
+def whole_files(raw: DataFrame) -> DataFrame:
+    """``(file_name, value)`` of a whole-text read, the name from a ``file_name=`` folder if any."""
+    name = F.col("file_name") if "file_name" in raw.columns else F.col("_metadata.file_name")
+    return raw.select(name.cast("string").alias("file_name"), "value")
+
+
+def scan_quote_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read quote text files as ``(file_name, line_no, value)`` rows.
+
+    Each file is read whole (see :func:`lines_of_files`). Quote files are one
+    ticker's history each, small enough to be one record; a folder of many
+    files still spreads over tasks. When the files sit in ``file_name=<name>``
+    folders (as a partitioned write lays them out), that folder name is the
+    file's name; each such folder then holds one text file.
+    """
+    return lines_of_files(whole_files(spark.read.text(path, wholetext=True)))
+
+
 def strip_cr(value: str | Column = "value") -> Column:
     """The line without one trailing carriage return."""
     v = F.col(value) if isinstance(value, str) else value

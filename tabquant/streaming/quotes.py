@@ -55,6 +55,15 @@ def read_stream(spark: SparkSession, folder: str, schema: StructType, pattern: s
     return reader.parquet(folder)
 
 
+def read_quote_file_stream(spark: SparkSession, folder: str,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Quote text files landing in ``folder`` as a stream of numbered lines, one file at a time whole."""
+    reader = spark.readStream.option("wholetext", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return qf.lines_of_files(qf.whole_files(reader.format("text").load(folder)))
+
+
 def _finish(query: StreamingQuery, wait: bool) -> StreamingQuery:
     if wait:
         query.awaitTermination()
