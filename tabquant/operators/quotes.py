@@ -72,21 +72,20 @@ def top_moves(changes: DataFrame, n: int = 20) -> DataFrame:
                       "symbol", "dt", "pct_change")
 
 
-def pick_symbols(quotes: DataFrame, n: int = 3) -> list[str]:
+def pick_symbols(quotes: DataFrame, n: int = 3) -> list[str | None]:
     """A default choice of ``n`` tickers to compare: those whose data runs latest, busiest first.
 
     Symbols are ordered by their last date descending, then row count
     descending, then name. Only one summary row per symbol is aggregated and
-    just ``n`` names reach the driver.
+    just ``n`` names reach the driver. With fewer than ``n`` symbols the list
+    is padded with None, which matches no row, so a comparison comes out empty.
     """
     per_symbol = quotes.groupBy("symbol").agg(F.max("dt").alias("last_dt"),
                                               F.count(F.lit(1)).alias("n_rows"))
     chosen = (per_symbol.orderBy(F.desc("last_dt"), F.desc("n_rows"), F.asc("symbol"))
               .limit(n).collect())
     symbols = [row["symbol"] for row in chosen]
-    if len(symbols) < n:
-        raise ValueError(f"need {n} symbols to compare, found {len(symbols)}")
-    return symbols
+    return symbols + [None] * (n - len(symbols))
 
 
 def align_closes(quotes: DataFrame, symbols: Sequence[str], on: str = "dt",

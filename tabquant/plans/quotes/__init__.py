@@ -25,9 +25,10 @@ def _quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "daily_quotes")
 
 
-def _symbols(quotes: DataFrame, symbols: Sequence[str] | None) -> list[str]:
+def _symbols(quotes: DataFrame, symbols: Sequence[str] | None) -> list[str | None]:
     chosen = list(symbols) if symbols else ops.pick_symbols(quotes, 3)
-    if len(set(chosen)) != len(chosen):
+    named = [s for s in chosen if s is not None]
+    if len(set(named)) != len(named):
         raise ValueError(f"symbols must be distinct: {chosen}")
     return chosen
 

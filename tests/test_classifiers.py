@@ -125,3 +125,19 @@ def test_passenger_forest_scoring(spark, sf001, scratch):
     accuracy = np.mean([r["prediction"] == r["label"] for r in rows])
     majority = max(np.mean([r["label"] == 1.0 for r in rows]), np.mean([r["label"] == 0.0 for r in rows]))
     assert accuracy >= majority
+
+
+def test_forest_shape_and_hard_vote_is_tree_majority(spark, sf001):
+    from tabquant.operators import classifiers as clf
+    _, train, test = admissions._split_vectors(spark, sf001)
+    model = clf.forest_fit(train, trees=5, depth=4, bins=32, seed=17)
+    assert model.getNumTrees == 5 and all(t.depth <= 4 for t in model.trees)
+    voted = clf.forest_votes(model, test)
+    for i, tree in enumerate(model.trees):
+        voted = tree.setPredictionCol(f"tree_{i}").setRawPredictionCol("").setProbabilityCol("") \
+            .transform(voted)
+    rows = voted.collect()
+    assert rows
+    for r in rows:
+        count = sum(int(r[f"tree_{i}"]) for i in range(5))
+        assert r["votes"] == count and r["prediction"] == float(count >= 3)

@@ -99,3 +99,12 @@ def test_price_out_of_range_gives_null_not_failure(spark):
     q = _quotes(spark, [("A", dt.date(2020, 1, 2), 150000.0, 150010.0), ("A", dt.date(2020, 1, 3), 10.0, 11.0)])
     got = sorted((r["dt"], r["pct_change"]) for r in ops.with_percent_change(q).collect())
     assert got == [(dt.date(2020, 1, 2), None), (dt.date(2020, 1, 3), Decimal("10.00000"))]
+
+
+def test_fewer_than_three_tickers_give_no_rows(spark):
+    d = dt.date(2020, 1, 2)
+    q = _quotes(spark, [("A", d, 1.0, 2.0), ("B", d, 1.0, 3.0)])
+    symbols = ops.pick_symbols(q, 3)
+    assert symbols == ["A", "B", None]
+    yearly = ops.yearly_average(ops.align_closes(q, symbols))
+    assert ops.yearly_best_symbol(yearly, symbols).count() == 0
