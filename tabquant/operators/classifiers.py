@@ -8,7 +8,6 @@ columns (``vector_to_array``), so results hold no vector types.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -23,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tabquant.functions.columns import seeded_bucket
+from tabquant.session import run_concurrently
 
 SPLIT_BUCKETS = 10_000
 
@@ -197,15 +197,8 @@ def pipeline_probability(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def fit_concurrently(fits: Sequence[Callable[[], object]], parallelism: int) -> list:
-    """Run independent model fits as concurrent Spark jobs, as a parallel model search does.
-
-    Each callable submits its own jobs; with ``parallelism`` above one they
-    share the cluster instead of queueing one after another.
-    """
-    if parallelism <= 1 or len(fits) <= 1:
-        return [fit() for fit in fits]
-    with ThreadPoolExecutor(max_workers=min(parallelism, len(fits))) as pool:
-        return list(pool.map(lambda fit: fit(), fits))
+    """Run independent model fits as concurrent Spark jobs, as a parallel model search does."""
+    return run_concurrently(fits, parallelism)
 
 
 def cross_validate(rows: DataFrame, estimator: Estimator, fold_col: str,

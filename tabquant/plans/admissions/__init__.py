@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tabquant.functions.columns import ratio
 from tabquant.operators import classifiers as clf
 from tabquant.operators import metrics
-from tabquant.session import new_work_folder
+from tabquant.session import new_work_folder, run_concurrently
 from tabquant.sources.sinks import replace_parquet, write_parquet
 from tabquant.sources.quote_files import drop_header_by_first_field
 from tabquant.sources.tables import read_table
@@ -176,20 +176,21 @@ def _report(scored: DataFrame, score: str) -> DataFrame:
 def _write_curves(stored: DataFrame, model: str, score: str, output: str) -> None:
     """Store accuracy, per-threshold precision, recall, F1 and F2, both curves and their areas.
 
-    The threshold table is stored once and every report reads it.
+    The threshold table is stored once; the reports read it and are written as
+    concurrent jobs.
     """
     single = stored.withColumn("model", F.lit(model))
     table = replace_parquet(metrics.threshold_table(single, score=score), f"{output}/thresholds")
-    write_parquet(metrics.accuracy(single), f"{output}/accuracy")
     keys = ["model", "threshold"]
     by_threshold = metrics.precision_by_threshold(table) \
         .join(metrics.recall_by_threshold(table), keys) \
         .join(metrics.f1_by_threshold(table), keys) \
         .join(metrics.fbeta_by_threshold(table, 2.0).withColumnRenamed("fbeta", "f2"), keys)
-    write_parquet(by_threshold, f"{output}/by_threshold")
-    write_parquet(metrics.pr_curve(table), f"{output}/pr_curve")
-    write_parquet(metrics.roc_curve(table), f"{output}/roc_curve")
-    write_parquet(metrics.curve_areas(table), f"{output}/areas")
+    reports = {"accuracy": metrics.accuracy(single), "by_threshold": by_threshold,
+               "pr_curve": metrics.pr_curve(table), "roc_curve": metrics.roc_curve(table),
+               "areas": metrics.curve_areas(table)}
+    run_concurrently([lambda name=name, df=df: write_parquet(df, f"{output}/{name}")
+                      for name, df in reports.items()])
 
 
 def _naive_bayes_split(spark: SparkSession, tables_dir: str, output: str,
@@ -216,10 +217,10 @@ def naive_bayes_admissions(spark: SparkSession, tables_dir: str, output: str | N
     stored, train_rows = _naive_bayes_split(spark, tables_dir, output, points)
     report = _report(stored, "prediction").drop("model") \
         .select(F.lit(train_rows).cast("bigint").alias("train_rows"), "*")
-    write_parquet(report, f"{output}/report")
-    write_parquet(metrics.confusion_matrix(stored.withColumn("model", F.lit("naive_bayes"))),
-                  f"{output}/confusion_matrix")
-    _write_curves(stored, "naive_bayes", "prediction", f"{output}/curves")
+    matrix = metrics.confusion_matrix(stored.withColumn("model", F.lit("naive_bayes")))
+    run_concurrently([lambda: write_parquet(report, f"{output}/report"),
+                      lambda: write_parquet(matrix, f"{output}/confusion_matrix"),
+                      lambda: _write_curves(stored, "naive_bayes", "prediction", f"{output}/curves")])
     return stored
 
 

@@ -16,7 +16,7 @@ from pyspark.sql.types import DecimalType, StructField, StructType
 
 from tabquant.functions.columns import PCT_TYPE, percent_change
 from tabquant.operators import quotes as ops
-from tabquant.session import new_work_folder
+from tabquant.session import new_work_folder, run_concurrently
 from tabquant.sources import quote_files as qf
 from tabquant.sources.keyed import append_new_keys, create_table_if_absent, unique_table_name
 from tabquant.sources.sinks import query_views, replace_parquet, write_parquet
@@ -136,22 +136,29 @@ def stock_comparison(spark: SparkSession, tables_dir: str,
        earlier output, and read them back.
     4. Store the yearly means of the stored aligned closes and return, per
        year, the ticker(s) whose mean is the greatest.
+
+    The quarantine, the large moves and steps 3-4 are independent and run as
+    concurrent jobs.
     """
     output = output or new_work_folder(spark, "stock_comparison")
     classified = qf.classify_lines(_lines(spark, tables_dir))
     write_parquet(classified, f"{output}/lines", partition_by=["kind"])
     lines = spark.read.parquet(f"{output}/lines")
     quotes = qf.parsed_quotes(lines.where(F.col("kind") == "parsed"))
-    write_parquet(qf.rejected_lines(lines.where(F.col("kind") == "rejected")),
-                  f"{output}/quarantine")
-
+    rejects = qf.rejected_lines(lines.where(F.col("kind") == "rejected"))
     exact_threshold = format(Decimal(str(threshold)), "f")
     moves = query_views(spark, _LARGE_MOVES_SQL.replace("{threshold}", exact_threshold),
                         quotes=quotes)
-    write_parquet(moves, f"{output}/large_moves", partition_by=["symbol"])
 
-    chosen = list(symbols) if symbols else ops.pick_symbols(quotes, 3)
-    aligned = replace_parquet(ops.align_closes(quotes, chosen), f"{output}/aligned_closes")
-    yearly = replace_parquet(query_views(spark, _YEARLY_SQL, aligned=aligned),
-                             f"{output}/yearly_means")
-    return ops.yearly_best_symbol(yearly, chosen)
+    def compare() -> DataFrame:
+        chosen = list(symbols) if symbols else ops.pick_symbols(quotes, 3)
+        aligned = replace_parquet(ops.align_closes(quotes, chosen), f"{output}/aligned_closes")
+        yearly = replace_parquet(query_views(spark, _YEARLY_SQL, aligned=aligned),
+                                 f"{output}/yearly_means")
+        return ops.yearly_best_symbol(yearly, chosen)
+
+    _, _, best = run_concurrently([
+        lambda: write_parquet(rejects, f"{output}/quarantine"),
+        lambda: write_parquet(moves, f"{output}/large_moves", partition_by=["symbol"]),
+        compare])
+    return best

@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 
 def build_session(master: str | None = None, app_name: str = "tabquant",
                   shuffle_partitions: int | None = None,
@@ -52,3 +57,17 @@ def new_work_folder(spark: SparkSession, job: str) -> str:
     stays valid for as long as the folder is kept.
     """
     return f"{shared_folder(spark)}/tabquant-work/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def run_concurrently(actions: Sequence[Callable[[], T]], parallelism: int = 4) -> list[T]:
+    """Run independent Spark actions (writes, fits) as concurrent jobs; results in order.
+
+    Spark schedules jobs submitted from several threads side by side, so
+    independent steps share the cluster instead of waiting for each other.
+    An error in any action is raised after all have finished.
+    """
+    if parallelism <= 1 or len(actions) <= 1:
+        return [action() for action in actions]
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(actions))) as pool:
+        futures = [pool.submit(action) for action in actions]
+        return [f.result() for f in futures]
