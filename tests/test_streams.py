@@ -116,3 +116,31 @@ def test_date_partitioned_merge_prunes_and_matches(spark, sf0001, scratch):
     assert got == want
     pruned = spark.table("dated_keyed").where("dt IN (DATE'2019-01-02')").select("symbol", "dt")
     assert "PartitionFilters: [isnotnull(dt" in pruned._jdf.queryExecution().executedPlan().toString()
+
+
+def test_join_and_aggregate_state_survive_a_restart(spark, sf001, scratch):
+    quotes = spark.read.parquet(f"{sf001}/daily_quotes.parquet")
+    ranked = quotes.withColumn("_part", F.ntile(4).over(Window.orderBy("loaded_at", "symbol", "dt")))
+    landing = os.path.join(scratch, "landing_state_restart")
+    out = os.path.join(scratch, "state_restart")
+    symbols = ops.pick_symbols(quotes, 3)
+
+    def land(parts):
+        for k in parts:
+            ranked.where(F.col("_part") == k).drop("_part").coalesce(1).write.mode("append").parquet(landing)
+
+    def run():
+        stream = sq.read_stream(spark, landing, sq.QUOTE_SCHEMA, max_files_per_trigger=1)
+        sq.append_to_folder(sq.aligned_closes(stream, symbols), f"{out}/aligned", f"{out}/ck_aligned")
+        stream = sq.read_stream(spark, landing, sq.QUOTE_SCHEMA, max_files_per_trigger=1)
+        sq.rewrite_each_batch(sq.max_change(stream), f"{out}/maxima", f"{out}/ck_max")
+
+    land([1, 2])
+    run()
+    land([3, 4])
+    run()
+    aligned = normalise([tuple(r) for r in spark.read.parquet(f"{out}/aligned").collect()])
+    assert aligned == normalise([tuple(r) for r in ops.align_closes(quotes, symbols).collect()])
+    maxima = normalise([tuple(r) for r in spark.read.parquet(f"{out}/maxima").collect()])
+    assert maxima == normalise([tuple(r) for r in
+                                ops.max_change_per_symbol(ops.with_percent_change(quotes)).collect()])
