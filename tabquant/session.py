@@ -39,6 +39,36 @@ def build_session(master: str | None = None, app_name: str = "tabquant",
     return builder.getOrCreate()
 
 
+def cluster_settings(input_bytes: int, total_cores: int,
+                     split_bytes: int = 512 * 1024 * 1024,
+                     shuffle_target_bytes: int = 256 * 1024 * 1024,
+                     shuffled_share: float = 0.25, max_partitions: int = 65_536) -> dict[str, str]:
+    """Settings sized for a run over ``input_bytes`` of Parquet on ``total_cores`` cores.
+
+    * Scan splits of ``split_bytes`` keep each task's input bounded (100 TB
+      gives about 200,000 scan tasks of 512 MiB).
+    * The initial shuffle partition count keeps a shuffle of ``shuffled_share``
+      of the input (what remains after column pruning and map-side combining)
+      under ``shuffle_target_bytes`` per partition, with at least three waves
+      of the cores and at most ``max_partitions`` (beyond that the map output
+      bookkeeping grows faster than it helps); adaptive execution then
+      coalesces small partitions toward that size and splits skewed ones.
+    * Streaming state lives in RocksDB, on local disk with checkpointed
+      snapshots, instead of executor memory.
+    """
+    needed = -(-int(input_bytes * shuffled_share) // shuffle_target_bytes)
+    partitions = min(max(3 * total_cores, needed), max_partitions)
+    return {
+        "spark.sql.files.maxPartitionBytes": str(split_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(shuffle_target_bytes),
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as named in ``spark.checkpoint.dir``."""
     folder = spark.conf.get("spark.checkpoint.dir", None)

@@ -140,3 +140,14 @@ def test_replace_refuses_other_data(spark, scratch):
     with pytest.raises(ValueError):
         sinks.replace_parquet(spark.createDataFrame([(1, "a")], "k int, v string"), f"{scratch}/not_ours")
     assert spark.read.parquet(f"{scratch}/not_ours").count() == 1
+
+
+def test_cluster_settings_scale_with_input():
+    from tabquant.session import cluster_settings
+    big = cluster_settings(100 * 2**40, 8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 65_536
+    mid = cluster_settings(2**40, 800)
+    assert int(mid["spark.sql.shuffle.partitions"]) == 2400
+    small = cluster_settings(10 * 2**20, 8)
+    assert int(small["spark.sql.shuffle.partitions"]) == 24
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
