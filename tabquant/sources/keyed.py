@@ -75,3 +75,22 @@ def unique_table_name(prefix: str, folder: str) -> str:
     """A session-unique catalog name for a table stored in a fresh work folder."""
     tail = "".join(ch if ch.isalnum() else "_" for ch in folder.rsplit("-", 1)[-1])
     return f"{prefix}_{tail}"
+
+
+def load_delimited(spark: SparkSession, path: str, table: str, skip_first_line: bool = True,
+                   keys: Sequence[str] = (), order: Sequence[str] = ()) -> None:
+    """Append a delimited file to ``table`` field by field, in the table's column order.
+
+    The file is read with the table's own schema, so fields land by position
+    and a record with fewer fields than the table leaves the trailing columns
+    NULL. ``skip_first_line`` drops each file's first line. With ``keys`` the
+    append keeps the table's key: only the first row (by ``order``) of each key
+    the table does not hold is added.
+    """
+    schema = spark.table(table).schema
+    rows = (spark.read.schema(schema).option("header", str(skip_first_line).lower())
+            .option("mode", "PERMISSIVE").csv(path))
+    if keys:
+        append_new_keys(spark, rows, table, keys, order or keys)
+    else:
+        rows.write.insertInto(table)

@@ -151,3 +151,21 @@ def test_cluster_settings_scale_with_input():
     small = cluster_settings(10 * 2**20, 8)
     assert int(small["spark.sql.shuffle.partitions"]) == 24
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_load_delimited_by_position_with_missing_last_column(spark, scratch):
+    from decimal import Decimal
+    from pyspark.sql.types import DateType, DecimalType
+    from tabquant.sources.keyed import load_delimited
+    schema = StructType([StructField("dt", DateType()), StructField("open", DecimalType(10, 5)),
+                         StructField("close", DecimalType(10, 5)),
+                         StructField("pct_change", DecimalType(18, 5))])
+    create_table_if_absent(spark, "ticker_table", schema, f"{scratch}/ticker_table")
+    path = _write(f"{scratch}/ticker_file", "t.csv",
+                  "Date,Open,Close\n2019-01-02,1.5,2\n2019-01-03,2,2.5\n2019-01-02,9,9\n")
+    load_delimited(spark, path, "ticker_table", keys=["dt"])
+    load_delimited(spark, path, "ticker_table", keys=["dt"])
+    got = sorted(tuple(r) for r in spark.table("ticker_table").collect())
+    import datetime as dt
+    assert got == [(dt.date(2019, 1, 2), Decimal("1.50000"), Decimal("2.00000"), None),
+                   (dt.date(2019, 1, 3), Decimal("2.00000"), Decimal("2.50000"), None)]
