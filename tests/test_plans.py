@@ -28,11 +28,9 @@ READ_ONLY = {
 }
 CASES = [(module, name) for module, names in READ_ONLY.values() for name in names]
 
-# Steps gathered into one task are allowed only over inputs of bounded size:
-# the yearly table's positional time index (one row per year) and the
-# numbering of the final n rows of a top-n.
-SINGLE_TASK_ALLOWED = {"gdp_time_index", "gdp_series_long", "gdp_series_scaled",
-                       "gdp_series_report", "top_twenty_moves"}
+# A step gathered into one task is allowed only over an input of bounded size:
+# the numbering of the final n rows of a top-n.
+SINGLE_TASK_ALLOWED = {"top_twenty_moves"}
 
 PYTHON_NODES = ["BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
                 "FlatMapCoGroupsInPandas", "AggregateInPandas", "WindowInPandas", "PythonUDF"]
