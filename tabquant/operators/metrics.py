@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabquant.functions.columns import ratio
+from tabquant.functions.columns import count_below, ratio, with_bucket_index
 
 BY = ("model",)
 
@@ -112,30 +112,6 @@ def score_counts(df: DataFrame, by: Sequence[str] = BY, score: str = "score") ->
         F.count_if(_is("label", 1)).alias("pos"), F.count_if(~_is("label", 1)).alias("neg"))
 
 
-_STEP = 32
-
-
-def with_bucket_index(bounds: Column) -> Column:
-    """Every 32nd of the ascending ``bounds``: the coarse index used by :func:`count_below`.
-
-    Computed once per group, beside the bounds, so each lookup scans only the
-    short coarse array and one run of 31 bounds.
-    """
-    return F.filter(bounds, lambda b, i: (i + 1) % _STEP == 0)
-
-
-def count_below(bounds: Column, coarse: Column, value: Column) -> Column:
-    """How many of the ascending ``bounds`` lie below ``value``.
-
-    The coarse count pins the value to one run of 32 bounds (the bounds are
-    sorted), and only that run is scanned next: about ``m / 32 + 31``
-    comparisons for ``m`` bounds instead of ``m``.
-    """
-    runs = F.size(F.filter(coarse, lambda b: b < value))
-    window = F.slice(bounds, runs * _STEP + 1, _STEP - 1)
-    return runs * _STEP + F.size(F.filter(window, lambda b: b < value))
-
-
 def _bucket_of(bounds: str, value: str, coarse: str = "_coarse") -> Column:
     """Number of bounds at or above ``value``: 0 for the highest scores."""
     return F.size(F.col(bounds)) - count_below(F.col(bounds), F.col(coarse), F.col(value))

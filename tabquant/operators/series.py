@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabquant.operators.metrics import count_below, with_bucket_index
+from tabquant.functions.columns import count_below, with_bucket_index
 
 
 def positions(df: DataFrame, order: str, by: Sequence[str] = (), buckets: int = 64,

@@ -9,6 +9,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from tabquant.functions.columns import with_bucket_index
 from tabquant.operators import metrics
 from tabquant.plans import evaluation, check_sql
 from tests.oracle import assert_same, duck
@@ -137,6 +138,6 @@ def test_bucket_lookup_equals_brute_force(spark, m):
     values = [round(rng.random(), 2) for _ in range(200)] + bounds[:5]
     df = spark.createDataFrame([(v,) for v in values], "value double").withColumn(
         "_bounds", F.array(*[F.lit(float(b)) for b in bounds]).cast("array<double>"))
-    df = df.withColumn("_coarse", metrics.with_bucket_index(F.col("_bounds")))
+    df = df.withColumn("_coarse", with_bucket_index(F.col("_bounds")))
     got = [r[0] for r in df.select(metrics._bucket_of("_bounds", "value")).collect()]
     assert got == [sum(1 for b in bounds if b >= v) for v in values]
