@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -86,8 +87,16 @@ def rewrite_each_batch(stream: DataFrame, output: str, checkpoint: str,
 
     ``finish`` turns the aggregated table into the stored rows (for example the
     best ticker of each year). Rewriting the whole table is idempotent, so a
-    batch replayed after a restart leaves the same result.
+    batch replayed after a restart leaves the same result. An output that does
+    not exist yet starts as an empty table of the right columns, so a stream
+    with no rows still leaves a readable (empty) result.
     """
+    spark = stream.sparkSession
+    try:
+        spark.read.parquet(output)
+    except AnalysisException:
+        finish(spark.createDataFrame([], stream.schema)).write.mode("overwrite").parquet(output)
+
     def store(batch: DataFrame, _batch_id: int) -> None:
         finish(batch).write.mode("overwrite").parquet(output)
 

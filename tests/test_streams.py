@@ -144,3 +144,13 @@ def test_join_and_aggregate_state_survive_a_restart(spark, sf001, scratch):
     maxima = normalise([tuple(r) for r in spark.read.parquet(f"{out}/maxima").collect()])
     assert maxima == normalise([tuple(r) for r in
                                 ops.max_change_per_symbol(ops.with_percent_change(quotes)).collect()])
+
+
+def test_empty_stream_leaves_empty_tables(spark, scratch):
+    landing = os.path.join(scratch, "landing_empty")
+    os.makedirs(landing, exist_ok=True)
+    out = os.path.join(scratch, "empty_stream")
+    stream = sq.read_stream(spark, landing, sq.QUOTE_SCHEMA)
+    sq.rewrite_each_batch(sq.max_change(stream), f"{out}/maxima", f"{out}/ck_max")
+    maxima = spark.read.parquet(f"{out}/maxima")
+    assert maxima.count() == 0 and maxima.columns == ["symbol", "max_pct_change"]
