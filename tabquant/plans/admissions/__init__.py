@@ -195,12 +195,18 @@ def _write_curves(stored: DataFrame, model: str, score: str, output: str) -> Non
 
 def _naive_bayes_split(spark: SparkSession, tables_dir: str, output: str,
                        points: DataFrame | None = None) -> tuple[DataFrame, int]:
-    """Fit on the training rows, store the scored test rows; returns them and the training count."""
+    """Fit on the training rows, store the scored test rows; returns them and the training count.
+
+    The training count runs as a concurrent job beside the fit-score-store chain.
+    """
     split, train, test = _split_vectors(spark, tables_dir, points)
-    model = clf.naive_bayes_fit(train)
-    scored = clf.naive_bayes_log_odds(model, test).select(KEY, "label", "prediction")
-    stored = replace_parquet(scored, f"{output}/predictions")
-    train_rows = train.count()
+
+    def fit_score_store() -> DataFrame:
+        model = clf.naive_bayes_fit(train)
+        scored = clf.naive_bayes_log_odds(model, test).select(KEY, "label", "prediction")
+        return replace_parquet(scored, f"{output}/predictions")
+
+    stored, train_rows = run_concurrently([fit_score_store, train.count])
     return stored, train_rows
 
 
@@ -261,8 +267,8 @@ def random_forest_admissions(spark: SparkSession, tables_dir: str, output: str |
     output = output or new_work_folder(spark, "random_forest_admissions")
     model, train, test = _forest_split(spark, tables_dir)
     scored = clf.forest_votes(model, test).select(KEY, "label", "prediction", "votes")
-    stored = replace_parquet(scored, f"{output}/predictions")
-    train_rows = train.count()
+    stored, train_rows = run_concurrently(
+        [lambda: replace_parquet(scored, f"{output}/predictions"), train.count])
     by_votes = metrics.curve_areas(metrics.threshold_table(
         stored.withColumn("model", F.lit("test")).withColumn("share", F.col("votes") / 5.0),
         score="share")).select("model", F.col("auc_roc").alias("auc_roc_votes"),
