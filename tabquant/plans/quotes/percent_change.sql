@@ -12,4 +12,5 @@ changes AS (
   UNION ALL
   SELECT symbol, dt, loaded_at, open, close, CAST(NULL AS DECIMAL(18,5)) FROM scaled
   WHERE o = 0 OR o IS NULL)
-SELECT symbol, dt, loaded_at, open, close, pct_change FROM changes
+SELECT symbol, dt, CAST(loaded_at AS TIMESTAMP) AS loaded_at, open, close, pct_change
+FROM changes
