@@ -21,6 +21,7 @@ Drained results equal the batch jobs over the same rows:
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -71,13 +72,35 @@ def _finish(query: StreamingQuery, wait: bool) -> StreamingQuery:
     return query
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None = None):
+    """Start stateful queries with ``partitions`` state partitions (default: at most 2 per core).
+
+    Every micro-batch visits every state partition, so more partitions than
+    about twice the cores only add per-batch work; a query keeps the count it
+    first started with (it is stored in the checkpoint), so this matters only
+    for a new query. On a large cluster the session's own setting is usually
+    below the cap and is kept.
+    """
+    key = "spark.sql.shuffle.partitions"
+    current = spark.conf.get(key)
+    target = partitions or min(int(current), 2 * spark.sparkContext.defaultParallelism)
+    spark.conf.set(key, str(target))
+    try:
+        yield target
+    finally:
+        spark.conf.set(key, current)
+
+
 def append_to_folder(stream: DataFrame, output: str, checkpoint: str, wait: bool = True,
                      trigger: dict | None = None) -> StreamingQuery:
     """Append a stream's rows to a Parquet folder, exactly once per micro-batch."""
     writer = (stream.writeStream.format("parquet").outputMode("append")
               .option("path", output).option("checkpointLocation", checkpoint)
               .trigger(**(trigger or {"availableNow": True})))
-    return _finish(writer.start(), wait)
+    with state_partitions(stream.sparkSession):
+        query = writer.start()
+    return _finish(query, wait)
 
 
 def rewrite_each_batch(stream: DataFrame, output: str, checkpoint: str,
@@ -103,7 +126,9 @@ def rewrite_each_batch(stream: DataFrame, output: str, checkpoint: str,
     writer = (stream.writeStream.outputMode("complete").foreachBatch(store)
               .option("checkpointLocation", checkpoint)
               .trigger(**(trigger or {"availableNow": True})))
-    return _finish(writer.start(), wait)
+    with state_partitions(spark):
+        query = writer.start()
+    return _finish(query, wait)
 
 
 def merge_into_keyed_table(stream: DataFrame, table: str, location: str, keys: Sequence[str],
