@@ -147,3 +147,23 @@ def yearly_stats_by_symbol(quotes: DataFrame) -> DataFrame:
                  F.avg("close").alias("avg_close"),
                  F.max("close").alias("max_close"),
                  F.min("close").alias("min_close")))
+
+
+def restatements(quotes: DataFrame) -> DataFrame:
+    """Keys loaded more than once with different closes: first and latest loaded close.
+
+    One row per (symbol, dt) whose non-NULL closes differ across loads:
+    ``first_close`` and ``latest_close`` are the closes of the earliest and
+    latest ``loaded_at``; ``n_loads`` counts distinct load times (exact repeats
+    are one load); ``days_between`` is the time from first to latest load in
+    days. A grouped aggregate, combined map-side, so a hot key costs no more
+    than any other.
+    """
+    loads = quotes.groupBy("symbol", "dt").agg(
+        F.min_by("close", "loaded_at").alias("first_close"),
+        F.max_by("close", "loaded_at").alias("latest_close"),
+        F.count_distinct("loaded_at").alias("n_loads"),
+        ((F.unix_timestamp(F.max("loaded_at")) - F.unix_timestamp(F.min("loaded_at"))) / 86400.0)
+        .alias("days_between"),
+        F.min("close").alias("_low"), F.max("close").alias("_high"))
+    return loads.where(F.col("_low") < F.col("_high")).drop("_low", "_high")

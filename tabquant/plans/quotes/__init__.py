@@ -91,6 +91,11 @@ def yearly_average_by_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.yearly_stats_by_symbol(_quotes(spark, tables_dir))
 
 
+def quote_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quote keys restated with a different close: what the first-load-wins table keeps out."""
+    return ops.restatements(_quotes(spark, tables_dir))
+
+
 def store_aligned_closes(spark: SparkSession, tables_dir: str,
                          symbols: Sequence[str] | None = None,
                          target: str | None = None) -> DataFrame:

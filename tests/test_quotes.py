@@ -17,6 +17,7 @@ SQL_CHECKED = [
     "large_moves", "percent_change", "max_change_per_symbol", "rows_at_max_change",
     "top_twenty_moves", "align_closes", "yearly_average_closes", "yearly_greatest_average",
     "yearly_best_symbol", "yearly_average_by_symbol", "store_aligned_closes", "quote_key_merge",
+    "quote_restatements",
 ]
 
 
@@ -122,3 +123,13 @@ def test_top_moves_with_repeats_crowding_the_top(spark, copies):
     changes = ops.with_percent_change(q).select("symbol", "dt", "pct_change").distinct().collect()
     want = sorted((tuple(r) for r in changes), key=lambda r: (-r[2], r[0], r[1]))[:20]
     assert [(rank, s, d, p) for rank, s, d, p in got] == [(i + 1, *t) for i, t in enumerate(want)]
+
+
+def test_restatements_first_and_latest(spark):
+    d = dt.date(2020, 1, 2)
+    t0, t1, t2 = (dt.datetime(2020, 1, 2, 18), dt.datetime(2020, 1, 5, 18), dt.datetime(2020, 1, 9, 18))
+    rows = [("A", d, 10.0, t1), ("A", d, 11.0, t0), ("A", d, 12.0, t2), ("A", d, 12.0, t2),
+            ("B", d, 5.0, t0), ("B", d, 5.0, t1), ("C", d, None, t0), ("C", d, 7.0, t1)]
+    q = spark.createDataFrame(rows, "symbol string, dt date, close double, loaded_at timestamp")
+    got = [tuple(r) for r in ops.restatements(q).collect()]
+    assert got == [("A", d, 11.0, 12.0, 3, 7.0)]
