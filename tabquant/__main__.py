@@ -50,10 +50,13 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=0, help="print this many rows")
     parser.add_argument("--param", action="append", default=[],
                         help="extra job parameter as name=value (Python literal)")
+    parser.add_argument("--checkpoint-dir",
+                        help="shared folder for stored tables, when the session names none")
     args = parser.parse_args(argv)
 
     params = dict(p.split("=", 1) for p in args.param)
-    spark = build_session(app_name=f"tabquant-{args.job}")
+    extra = {"spark.checkpoint.dir": args.checkpoint_dir} if args.checkpoint_dir else None
+    spark = build_session(app_name=f"tabquant-{args.job}", extra=extra)
     result = jobs()[args.job](spark, args.tables_dir, **{k: _value(v) for k, v in params.items()})
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
