@@ -23,3 +23,12 @@ def test_command_line_finds_every_table_job():
             "passenger_cross_validation", "quote_restatements"} <= set(found)
     for fn in found.values():
         assert list(inspect.signature(fn).parameters)[:2] == ["spark", "tables_dir"]
+
+
+def test_command_line_runs_a_job(spark, sf0001, scratch, capsys):
+    from tabquant.__main__ import main
+    assert main(["gdp_moments", sf0001, "--show", "3"]) == 0
+    assert "series" in capsys.readouterr().out
+    out = f"{scratch}/cli_output"
+    assert main(["gdp_moments", sf0001, "--output", out]) == 0
+    assert spark.read.parquet(out).count() == 12
