@@ -26,14 +26,14 @@ def slices(batches: Iterable[pa.RecordBatch], text: str, size: int) -> Iterator[
                 yield batch.slice(a, b - a)
 
 
-def map_texts(df: DataFrame, make: Callable[[], TextFunction], schema: str,
+def map_texts(df: DataFrame, make: Callable[[], TextFunction], schema: str | StructType,
               text: str = "text", size: int = 1 << 20) -> DataFrame:
     """Rows made from the texts of ``df`` by a function that ``make`` builds once per task.
 
     Null texts arrive as empty ones. The function returns one sequence per column
     of ``schema``; it may return more or fewer rows than it got.
     """
-    arrow = to_arrow_schema(StructType.fromDDL(schema))
+    arrow = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = make()

@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabquant.llm import attention_quality, packing, quality_rules, sharding, simhash, url_filter
+from tabquant.llm import (attention_quality, decontaminate, packing, quality_rules, repeats, sharding, simhash,
+                          url_filter)
 from tabquant.llm.words import stored
 from tabquant.sources.tables import read_table
 
@@ -90,3 +91,15 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = attention_quality.fit(documents.where(~_set_aside(4)).join(labels, "doc_id"))
     return attention_quality.score(documents, model).select(
         "doc_id", _set_aside(4).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cut all passages of 200 bytes that occur more than once; tell what is left of every document."""
+    cut = repeats.remove_repeats(read_table(spark, tables_dir, "documents"), 200, keep_first=False, whole_characters=False)
+    return cut.select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and the edits between them."""
+    return decontaminate.benchmark_matches(
+        read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
