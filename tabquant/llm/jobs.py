@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabquant.llm import (attention_quality, decontaminate, packing, quality_rules, repeats, sharding, simhash,
-                          url_filter)
+from tabquant.llm import (attention_quality, decontaminate, language_model, packing, quality_rules, repeats,
+                          sharding, simhash, url_filter, warc)
 from tabquant.llm.words import stored
 from tabquant.sources.tables import read_table
 
@@ -103,3 +103,15 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item and the edits between them."""
     return decontaminate.benchmark_matches(
         read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document by a language model of six sevenths of them."""
+    return language_model.score_texts(
+        read_table(spark, tables_dir, "documents").select("doc_id", "text", _set_aside(7).alias("held_out")))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to web archives and read back what was captured, by url and time."""
+    return warc.archive_pages(read_table(spark, tables_dir, "pages")).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at")
