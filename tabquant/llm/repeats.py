@@ -127,7 +127,8 @@ def later_copies(keyed: DataFrame, length: int, gram: int, keep_first: bool) ->
     runs = stored(map_texts(keyed, find, "doc_id long, doc long, start int, count int, anchor long, context long"),
                   "passage-runs")
     place = F.struct("doc_id", "doc", "start")
-    shared = runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    # counts are stored before they are joined, so that joins can split a frequent anchor
+    shared = stored(runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "shared-anchors")
     runs = stored(runs.join(shared, "anchor", "left_semi"), "shared-runs")
     contexts = stored(runs.groupBy("anchor", "context").agg(
         F.min(F.struct("doc_id", "doc", "start", "count")).alias("first"), F.count("*").alias("n")), "run-contexts")
@@ -135,7 +136,8 @@ def later_copies(keyed: DataFrame, length: int, gram: int, keep_first: bool) ->
     whole = runs.join(copied, "context")
     if keep_first:
         whole = whole.where(~place.eqNullSafe(F.col("first")))
-    differing = contexts.groupBy("anchor").agg(F.count("*").alias("k")).where("k > 1").select("anchor")
+    differing = stored(contexts.groupBy("anchor").agg(F.count("*").alias("k")).where("k > 1").select("anchor"),
+                       "differing-anchors")
     asked = (contexts.join(differing, "anchor", "left_semi").groupBy("first.doc")
              .agg(F.collect_list(F.struct("first.start", "first.count")).alias("runs")))
 
@@ -156,11 +158,11 @@ def later_copies(keyed: DataFrame, length: int, gram: int, keep_first: bool) ->
                       "suffix-names")
     if keep_first:
         ordered = suffixes.groupBy("name").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-        single = suffixes.join(ordered, "name").where(~place.eqNullSafe(F.col("first")))
+        single = suffixes.join(stored(ordered, "repeated-names"), "name").where(~place.eqNullSafe(F.col("first")))
     else:
         at = F.xxhash64("doc", "start")
-        ordered = suffixes.groupBy("name").agg(F.min(at).alias("a"), F.max(at).alias("b")).where("a != b")
-        single = suffixes.join(ordered, "name", "left_semi")
+        ordered = suffixes.groupBy("name").agg(F.min(at).alias("a"), F.max(at).alias("b")).where("a != b").select("name")
+        single = suffixes.join(stored(ordered, "repeated-names"), "name", "left_semi")
     found = whole.select("doc", "start", "count").unionByName(single.select("doc", "start", F.lit(1).alias("count")))
     return found.groupBy("doc").agg(F.collect_set(F.struct("start", "count")).alias("places"))
 
