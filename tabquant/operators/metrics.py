@@ -277,18 +277,18 @@ def binned_area_under_roc(df: DataFrame, max_bins: int = 1000, by: Sequence[str]
     """Area under the ROC curve from at most ``max_bins`` thresholds per group.
 
     A group with at most ``max_bins`` distinct scores keeps every score, so its
-    area is exact. Larger groups are cut into equal-count score bins (quantile
-    bounds), and the curve runs through the bins' ends: the per-bin table has at
+    area is exact. Larger groups are cut at quantiles of their scored rows, so a
+    score that many rows share ends a bin of its own, and the curve runs through the bins' ends: the per-bin table has at
     most ``max_bins`` rows per group whatever the size of the scored table.
     """
     by = list(by)
     counts = score_counts(df, by, score)
     fractions = [i / max_bins for i in range(1, max_bins)]
-    shape = counts.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("_distinct"),
-        F.percentile_approx("threshold", fractions, 10 * max_bins).alias("_bounds")) \
+    distinct = counts.groupBy(*by).agg(F.count(F.lit(1)).alias("_distinct"))
+    bounds = _labelled(df).where(F.col(score).isNotNull()).groupBy(*by).agg(
+        F.percentile_approx(F.col(score).cast("double"), fractions, 10 * max_bins).alias("_bounds")) \
         .withColumn("_coarse", with_bucket_index(F.col("_bounds")))
-    keyed = counts.join(shape, by).select(
+    keyed = counts.join(distinct.join(bounds, by), by).select(
         *by, "pos", "neg",
         F.when(F.col("_distinct") <= max_bins, F.col("threshold"))
         .otherwise(-_bucket_of("_bounds", "threshold").cast("double")).alias("_bin"))

@@ -57,30 +57,19 @@ def rows_at_max_change(changes: DataFrame, key: Sequence[str] = ("symbol", "dt")
     return hits.select(*key, "pct_change").dropDuplicates(list(key))
 
 
-def top_moves(changes: DataFrame, n: int = 20, widen: tuple[int, ...] = (2, 16, 256)) -> DataFrame:
+def top_moves(changes: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` largest distinct ``(symbol, dt, pct_change)`` moves, numbered from 1.
 
-    Ordered by change descending, then symbol and date ascending. Exact without
-    de-duplicating the whole table: the top ``m`` rows under that total order
-    come from a per-task top-``m`` and one merge of at most ``m`` rows per
-    task. If they hold at least ``n`` distinct triples, the first ``n`` of them
-    are the answer, since every other triple ranks at or after the last row
-    taken. Repeats can crowd the top rows, so ``m`` grows through ``widen``
-    (multiples of ``n``); only past that are all triples de-duplicated.
+    Ordered by change descending, then symbol and date ascending. Only rows at or
+    above the ``n``-th largest distinct change can be among them, so just those are
+    de-duplicated; finding that change shuffles a single, pre-aggregated column.
     """
     order = [F.desc("pct_change"), F.asc("symbol"), F.asc("dt")]
     rows = changes.where(F.col("pct_change").isNotNull()).select("symbol", "dt", "pct_change")
-    numbered = Window.orderBy(*order)
-    for factor in widen:
-        m = n * factor
-        head = rows.orderBy(*order).limit(m).collect()
-        distinct = list(dict.fromkeys(tuple(r) for r in head))
-        if len(distinct) >= n or len(head) < m:
-            top = changes.sparkSession.createDataFrame(distinct[:n], rows.schema)
-            return top.select(F.row_number().over(numbered).cast("int").alias("rank_no"),
-                              "symbol", "dt", "pct_change")
-    top = rows.distinct().orderBy(*order).limit(n)
-    return top.select(F.row_number().over(numbered).cast("int").alias("rank_no"),
+    largest = rows.select("pct_change").distinct().orderBy(F.desc("pct_change")).limit(n)
+    high = rows.where(F.col("pct_change") >= largest.agg(F.min("pct_change")).scalar())
+    top = high.distinct().orderBy(*order).limit(n)
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank_no"),
                       "symbol", "dt", "pct_change")
 
 

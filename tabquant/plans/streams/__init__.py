@@ -1,7 +1,7 @@
 """Streaming jobs over the quote tables of a folder.
 
-The table files in ``tables_dir`` are the stream source: each job reads them
-with a declared schema through a file stream, drains what has landed
+The tables in ``tables_dir`` are the stream source, each one file or a folder of
+part files: a job reads them with a declared schema through a file stream, drains what has landed
 (``availableNow``), stores its output with a checkpoint under ``output`` and
 returns the stored rows. Rerunning a job with the same ``output`` resumes from
 its checkpoint; with nothing new landed it changes nothing.
@@ -11,25 +11,38 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tabquant.operators import quotes as ops
 from tabquant.session import new_work_folder
 from tabquant.sources import quote_files as qf
 from tabquant.sources.keyed import unique_table_name
-from tabquant.sources.tables import read_table
+from tabquant.sources.tables import read_table, table_path
 from tabquant.streaming import quotes as sq
 
-QUOTES = "daily_quotes.parquet"
-LINES = "quote_lines.parquet"
+
+def _table_stream(spark: SparkSession, tables_dir: str, name: str, schema: StructType) -> DataFrame:
+    """A stream of one table; the path is a pattern, as a file stream takes a single file only by pattern."""
+    return sq.read_stream(spark, f"{table_path(tables_dir, name)[:-1]}[t]", schema)
 
 
 def _quote_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sq.read_stream(spark, tables_dir, sq.QUOTE_SCHEMA, QUOTES)
+    return _table_stream(spark, tables_dir, "daily_quotes", sq.QUOTE_SCHEMA)
 
 
-def _symbols(spark: SparkSession, tables_dir: str, symbols: Sequence[str] | None) -> list[str]:
-    return list(symbols) if symbols else ops.pick_symbols(read_table(spark, tables_dir, "daily_quotes"), 3)
+def _symbols(spark: SparkSession, tables_dir: str, symbols: Sequence[str] | None, output: str) -> list[str]:
+    """The given tickers, or those picked when ``output`` was first written, which its checkpoint holds."""
+    if symbols:
+        return list(symbols)
+    folder, schema = f"{output}/symbols", "place int, symbol string"
+    try:
+        return [r.symbol for r in spark.read.schema(schema).parquet(folder).orderBy("place").collect()]
+    except AnalysisException:
+        picked = ops.pick_symbols(read_table(spark, tables_dir, "daily_quotes"), 3)
+        spark.createDataFrame(list(enumerate(picked)), schema).coalesce(1).write.parquet(folder)
+        return picked
 
 
 def stream_large_moves(spark: SparkSession, tables_dir: str, threshold: float = 2.0,
@@ -45,7 +58,7 @@ def stream_align_closes(spark: SparkSession, tables_dir: str, symbols: Sequence[
                         lateness_days: int = 500, output: str | None = None) -> DataFrame:
     """Join three tickers' quote streams on date into a Parquet folder of aligned closes."""
     output = output or new_work_folder(spark, "stream_align_closes")
-    chosen = _symbols(spark, tables_dir, symbols)
+    chosen = _symbols(spark, tables_dir, symbols, output)
     aligned = sq.aligned_closes(_quote_stream(spark, tables_dir), chosen, lateness_days)
     sq.append_to_folder(aligned, f"{output}/aligned", f"{output}/checkpoint")
     return spark.read.parquet(f"{output}/aligned")
@@ -53,7 +66,7 @@ def stream_align_closes(spark: SparkSession, tables_dir: str, symbols: Sequence[
 
 def _yearly(spark: SparkSession, tables_dir: str, symbols: Sequence[str] | None, output: str,
             best: bool) -> DataFrame:
-    chosen = _symbols(spark, tables_dir, symbols)
+    chosen = _symbols(spark, tables_dir, symbols, output)
     stream_align_closes(spark, tables_dir, chosen, output=f"{output}/align")
     aligned = sq.read_stream(spark, f"{output}/align/aligned", sq.ALIGNED_SCHEMA)
     finish = (lambda df: ops.yearly_best_symbol(df, chosen)) if best else (lambda df: df)
@@ -92,7 +105,7 @@ def stream_parse_quote_files(spark: SparkSession, tables_dir: str,
     checkpoint. Returns the typed quotes.
     """
     output = output or new_work_folder(spark, "stream_parse_quotes")
-    lines = sq.read_stream(spark, tables_dir, qf.LINE_SCHEMA, LINES)
+    lines = _table_stream(spark, tables_dir, "quote_lines", qf.LINE_SCHEMA)
     classified = sq.classified_lines(lines)
     sq.append_to_folder(qf.parsed_quotes(classified), f"{output}/typed", f"{output}/checkpoint_typed")
     sq.append_to_folder(qf.rejected_lines(classified), f"{output}/quarantine",

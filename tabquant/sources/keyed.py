@@ -8,8 +8,10 @@ Applying the same batch twice therefore changes nothing.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -38,32 +40,35 @@ def create_table_if_absent(spark: SparkSession, table: str, schema: StructType,
 
     ``partition_by`` names columns to partition the stored files by (for a
     keyed quote table, the date), so appends can prune what they compare with.
+    Partitions already stored at ``location`` become part of the table.
     """
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     partitioning = (" PARTITIONED BY (" + ", ".join(f"`{c}`" for c in partition_by) + ")"
                     if partition_by else "")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet{partitioning} "
               f"LOCATION '{location}'")
+    if partition_by:
+        try:
+            spark.read.schema(schema).parquet(location)
+        except AnalysisException:  # nothing stored there yet
+            return
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
 
 
 def append_new_keys(spark: SparkSession, rows: DataFrame, table: str,
-                    keys: Sequence[str], order: Sequence[str], prune_by: str | None = None,
-                    max_prune_values: int = 10_000) -> None:
+                    keys: Sequence[str], order: Sequence[str], prune_by: str | None = None) -> None:
     """Append to ``table`` the first row of each key that the table does not hold yet.
 
     ``rows`` must have the table's columns; they are matched by name and
     inserted in the table's column order. Rows with a NULL key part are left
     out, as a primary key admits none. The stored side contributes only its key
     columns to the anti-join. With ``prune_by`` (a key column the table is
-    partitioned by), only the stored partitions holding the batch's values of
-    that column are read: the batch's distinct values (at most
-    ``max_prune_values``, else no pruning) become a partition filter.
+    partitioned by), stored keys are first cut to the batch's values of that
+    column by a semi-join, which Spark can turn into partition pruning.
     """
     stored = spark.table(table).select(*keys)
     if prune_by:
-        values = [r[0] for r in rows.select(prune_by).distinct().limit(max_prune_values + 1).collect()]
-        if len(values) <= max_prune_values:
-            stored = stored.where(F.col(prune_by).isin(values))
+        stored = stored.join(rows.select(prune_by).distinct(), prune_by, "left_semi").select(*keys)
     complete = rows
     for k in keys:
         complete = complete.where(F.col(k).isNotNull())
@@ -72,9 +77,8 @@ def append_new_keys(spark: SparkSession, rows: DataFrame, table: str,
 
 
 def unique_table_name(prefix: str, folder: str) -> str:
-    """A session-unique catalog name for a table stored in a fresh work folder."""
-    tail = "".join(ch if ch.isalnum() else "_" for ch in folder.rsplit("-", 1)[-1])
-    return f"{prefix}_{tail}"
+    """A catalog name for the table stored in ``folder``; other folders give other names."""
+    return f"{prefix}_{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:16]}"
 
 
 def load_delimited(spark: SparkSession, path: str, table: str, skip_first_line: bool = True,
@@ -84,13 +88,16 @@ def load_delimited(spark: SparkSession, path: str, table: str, skip_first_line:
     The file is read with the table's own schema, so fields land by position
     and a record with fewer fields than the table leaves the trailing columns
     NULL. ``skip_first_line`` drops each file's first line. With ``keys`` the
-    append keeps the table's key: only the first row (by ``order``) of each key
-    the table does not hold is added.
+    append keeps the table's key: only the first row of each key the table does
+    not hold is added, by ``order``, then by file name and place in the file.
     """
     schema = spark.table(table).schema
     rows = (spark.read.schema(schema).option("header", str(skip_first_line).lower())
             .option("mode", "PERMISSIVE").csv(path))
     if keys:
-        append_new_keys(spark, rows, table, keys, order or keys)
+        placed = rows.select("*", F.col("_metadata.file_path").alias("_file"),
+                             F.col("_metadata.file_block_start").alias("_block"),
+                             F.monotonically_increasing_id().alias("_line"))
+        append_new_keys(spark, placed, table, keys, [*order, "_file", "_block", "_line"])
     else:
         rows.write.insertInto(table)

@@ -119,7 +119,7 @@ def test_top_moves_with_repeats_crowding_the_top(spark, copies):
         times = copies if i < 5 else 1
         rows += [("A" if i % 2 else "B", d, 10.0, 10.0 + (40 - i) * 0.1)] * times
     q = _quotes(spark, rows)
-    got = [tuple(r) for r in ops.top_moves(ops.with_percent_change(q), 20, widen=(1, 2)).collect()]
+    got = [tuple(r) for r in ops.top_moves(ops.with_percent_change(q), 20).collect()]
     changes = ops.with_percent_change(q).select("symbol", "dt", "pct_change").distinct().collect()
     want = sorted((tuple(r) for r in changes), key=lambda r: (-r[2], r[0], r[1]))[:20]
     assert [(rank, s, d, p) for rank, s, d, p in got] == [(i + 1, *t) for i, t in enumerate(want)]
