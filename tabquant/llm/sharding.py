@@ -31,7 +31,7 @@ def place_cells(spark: SparkSession, loads: DataFrame, shards: int, cells: int,
     """
     n = shards * points
     ring = spark.range(n).select(
-        (F.col("id") % shards).cast("int").alias("shard"),
+        F.floor(F.col("id") / points).cast("int").alias("shard"),  # a shard keeps its points when others join
         F.pmod(F.xxhash64(F.lit("ring"), "id"), F.lit(cells)).cast("int").alias("at"), "id")
     owners = ring.agg(F.array_sort(F.collect_list(F.struct("at", "id", "shard"))).alias("ring")).select(
         F.expr("transform(ring, p -> p.shard)").alias("owners"))
