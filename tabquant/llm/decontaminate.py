@@ -1,21 +1,20 @@
-"""Documents that hold a benchmark item, also with small edits.
+"""Documents that hold a benchmark item, also with many small edits.
 
 Comparing every item with every place of every document by edit distance would
-be far too much. A random walk over the words (Ostrovsky and Rabani's embedding
-in the form of Chakraborty, Goldenberg and Koucký) turns edits into few changed
-places: each step writes the current word, and a random bit of step and word
-decides whether to go on to the next. After an edit, two walks soon fall in step
-again. Keys made of a few sampled steps therefore often agree for near copies.
-Walks start at every word of a document and of an item; several independent
-walks raise the recall. Where keys meet, the exact edit distance decides.
+be far too much. Edits leave runs of bytes as they were: however many are allowed,
+a run of a certain length, which grows with the item, is nearly always left. So
+only places that share such a run with an item are looked at. Up to 64 bytes of the
+item around the run are compared first, for many places at once; where they are
+close, the exact edit distance of the whole item decides. Only edits spread more
+evenly than chance would have it can leave no run.
 """
 
 from __future__ import annotations
 
-import zlib
+import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from functools import reduce
+from functools import cache, reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -23,12 +22,15 @@ from pyspark.sql import DataFrame
 from tabquant.llm.batches import map_texts
 from tabquant.llm.words import stored
 
-_ODD = np.random.default_rng(8).integers(0, 1 << 63, (8, 16, 2), np.uint64) * np.uint64(2) + np.uint64(1)
+#: Lengths of runs that are looked up; each costs a pass over the texts.
+RUNS = (1, 2, 3, 4, 6, 8, 10, 12)
+_ODD = np.uint64(0x9E3779B97F4A7C15)
+_PIECE, _STEP, _SLACK = 64, 32, 12
 
 
-def words_of_text(text: str) -> list[bytes]:
-    """Words with A-Z lower-cased."""
-    return text.encode("utf-8", "surrogatepass").lower().split()
+def plain_bytes(text: str) -> bytes:
+    """The text with A-Z lower-cased and single spaces between words."""
+    return b" ".join(text.encode("utf-8", "surrogatepass").lower().split())
 
 
 def edit_distance_within(item: bytes, text: bytes) -> int:
@@ -55,62 +57,107 @@ def edit_distance_within(item: bytes, text: bytes) -> int:
     return least
 
 
-def walk_keys(words: np.ndarray, steps: int, walk: int) -> np.ndarray:
-    """A key per start word: half of the ``steps`` words that a random walk writes.
-
-    ``words`` are 64-bit hashes, followed by at least ``steps`` fillers.
-    """
-    at = np.arange(len(words) - steps)
-    key = np.zeros(len(at), np.uint64)
-    sampled = set(np.random.default_rng([walk, steps]).permutation(steps)[:max(steps // 2, 1)].tolist())
-    for step in range(steps):
-        word = words[at]
-        if step in sampled:
-            key = (key ^ word) * _ODD[walk, step, 0]
-            key ^= key >> np.uint64(29)
-        at += (word * _ODD[walk, step, 1] >> np.uint64(63)).astype(np.int64)
-    return key
+@cache
+def run_left(size: int, edits: int, chance: float = 0.995) -> int:
+    """The longest of ``RUNS`` that ``edits`` random edits leave in ``size`` bytes with this chance."""
+    def left(run: int) -> bool:
+        without = sum((-1) ** j * math.comb(edits + 1, j) * math.comb(size - j * run, edits)
+                      for j in range(min(edits + 1, (size - edits) // run) + 1))
+        return without <= (1 - chance) * math.comb(size, edits)
+    return max((run for run in RUNS if run <= size - edits and left(run)), default=1)
 
 
-def _hashes(words: Sequence[bytes], steps: int) -> np.ndarray:
-    crc = np.fromiter(map(zlib.crc32, words), np.uint64, len(words))
-    return np.concatenate([crc * np.uint64(0x9E3779B97F4A7C15) + np.uint64(1), np.zeros(steps, np.uint64)])
+def run_keys(data: bytes, run: int) -> np.ndarray:
+    """A key of the ``run`` bytes from every place on; the last 16 bytes are fillers."""
+    eight = lambda start: np.ndarray((len(data) - 16,), "<u8", data, start, (1,))
+    if run <= 8:
+        return (eight(0) << np.uint64(64 - 8 * run)) * _ODD
+    return (eight(0) * _ODD ^ eight(run - 8)) * _ODD
 
 
 class ItemIndex:
-    """Keys of all walks inside the items, by the length of walk that fits them."""
-
-    def __init__(self, items: Sequence[tuple[int, str]], walks: int):
-        self.walks, self.items = walks, [(i, words_of_text(t or "")) for i, t in items]
-        keys: dict[tuple[int, int], list] = defaultdict(list)
-        for n, (_, words) in enumerate(self.items):
-            if words:
-                steps = min(1 << (len(words).bit_length() - 1), 16)
-                for walk in range(walks):
-                    inside = walk_keys(_hashes(words, steps), steps, walk)[:len(words) - steps + 1]
-                    keys[steps, walk] += [(k, n, place) for place, k in enumerate(inside.tolist())]
+    """Runs of all items by their keys, and pieces of the items to compare texts with."""
+
+    def __init__(self, items: Sequence[tuple[int, str]], most_edits: float):
+        self.items = [(i, t) for i, t in ((i, plain_bytes(t)) for i, t in items) if t]
+        self.most_edits = most_edits
+        sizes = np.array([len(t) for _, t in self.items], np.int64)
+        data = b"".join(b"\t" + t for _, t in self.items) + b"\t" * (_PIECE + 16)
+        self.data = np.frombuffer(data, np.uint8)
+        self.first = np.cumsum(sizes + 1) - sizes
+        # an item of over 400 bytes leaves at least the run that its first 400 leave
+        runs = np.array([run_left(n, int(most_edits * n)) for n in np.minimum(sizes, 400).tolist()], np.int64)
         self.tables = {}
-        for which, rows in keys.items():
-            rows.sort()
-            key = np.array([r[0] for r in rows], np.uint64)
-            seen = np.zeros(1 << 20, bool)
-            seen[(key >> np.uint64(44)).astype(np.int64)] = True
-            self.tables[which] = key, np.array([r[1:] for r in rows], np.int64), seen
-
-    def candidates(self, words: Sequence[bytes]) -> Iterator[tuple[int, int]]:
-        """Numbers of items and the word at which each may start."""
-        hashes = _hashes(words, 16)
-        for (steps, walk), (key, rows, seen) in self.tables.items():
-            found = walk_keys(hashes[:len(words) + steps], steps, walk)
-            at = np.flatnonzero(seen[(found >> np.uint64(44)).astype(np.int64)])
-            low, high = np.searchsorted(key, found[at], "left"), np.searchsorted(key, found[at], "right")
-            for place, a, b in zip(at.tolist(), low.tolist(), high.tolist()):
-                for n, offset in rows[a:b].tolist():
-                    yield n, place - offset
+        for run in np.unique(runs).tolist():
+            places = np.concatenate([np.arange(f, f + n - run + 1) for f, n in
+                                     zip(self.first[runs == run], sizes[runs == run])])
+            keys = run_keys(data, run)[places]
+            order = np.argsort(keys, kind="stable")
+            bits = np.uint64(64 - max(16, (len(keys) * 16).bit_length()))
+            seen = np.zeros(1 << (64 - int(bits)), bool)
+            seen[(keys >> bits).astype(np.int64)] = True
+            self.tables[run] = keys[order], places[order], seen, bits
+        # pieces start at every 32nd byte of an item, the last one ends with it
+        self.pieces = np.maximum(-(-(sizes - _PIECE) // _STEP), 0) + 1
+        self.first_piece = np.cumsum(self.pieces) - self.pieces
+        item = np.repeat(np.arange(len(sizes)), self.pieces)
+        inside = (np.arange(len(item)) - self.first_piece[item]) * _STEP
+        self.starts = self.first[item] + np.minimum(inside, np.maximum(sizes[item] - _PIECE, 0))
+        self.lengths = np.minimum(sizes[item], _PIECE)
+        self.same = np.zeros((len(item), 64), np.uint64)
+        for bit in range(_PIECE):
+            has = np.flatnonzero(self.lengths > bit)
+            self.same[has, self.data[self.starts[has] + bit] & 63] |= np.uint64(1 << bit)
+
+    def candidates(self, data: bytes) -> Iterator[tuple[int, int]]:
+        """Numbers of items and the place at which each may start; ``data`` starts and ends with fillers."""
+        text = np.frombuffer(data, np.uint8)
+        for run, (keys, places, seen, bits) in self.tables.items():
+            found = run_keys(data, run)
+            at = np.flatnonzero(seen[(found >> bits).astype(np.int64)])
+            low, high = np.searchsorted(keys, found[at], "left"), np.searchsorted(keys, found[at], "right")
+            at, low, many = at[high > low], low[high > low], (high - low)[high > low]
+            part = np.cumsum(many) // (1 << 14)
+            cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(at)]
+            for a, b in zip(cuts, cuts[1:]):
+                n = many[a:b]
+                place = np.repeat(at[a:b], n)
+                own = places[np.repeat(low[a:b] - np.cumsum(n) + n, n) + np.arange(len(place))]
+                new = text[place - 1] != self.data[own - 1]  # else the place before has the same run
+                place, own = place[new], own[new]
+                item = np.searchsorted(self.first, own, "right") - 1
+                near = self._near(text, place, own, item, run)
+                yield from zip(item[near].tolist(), (place - own + self.first[item])[near].tolist())
+
+    def _near(self, text: np.ndarray, place: np.ndarray, own: np.ndarray, item: np.ndarray, run: int) -> np.ndarray:
+        """Whether the piece of the item around each run is close to the text there.
+
+        The columns of ``edit_distance_within``, for all places at once. Bytes are told
+        apart by six bits, which can only make a distance smaller.
+        """
+        middle = (own - self.first[item] + run // 2 - _PIECE // 2 + _STEP // 2) // _STEP
+        piece = self.first_piece[item] + np.clip(middle, 0, self.pieces[item] - 1)
+        at = place - own + self.starts[piece] - _SLACK
+        length = self.lengths[piece]
+        last, row, one = (length - 1).astype(np.uint64), piece * 64, np.uint64(1)
+        up, down = np.full(len(at), ~np.uint64(0)), np.zeros(len(at), np.uint64)
+        distance = length.copy()
+        least = length.copy()
+        same_of, symbols = self.same.ravel(), text & 63
+        for step in range(_PIECE + 2 * _SLACK):
+            same = same_of[row + symbols.take(at + step, mode="clip")]
+            level = (((same & up) + up) ^ up) | same
+            rise, fall = down | ~(level | up), up & level
+            distance += ((rise >> last & one).astype(np.int64) - (fall >> last & one).astype(np.int64))
+            np.minimum(least, distance, out=least)
+            rise, fall, same = rise << one, fall << one, same | down
+            up, down = fall | ~(same | rise), rise & same
+        # the edits of an item may lie closer together here than on the whole
+        return least <= np.ceil((self.most_edits * 1.25 + 0.08) * length)
 
 
 def benchmark_matches(documents: DataFrame, benchmark: DataFrame, most_edits: float = 0.2,
-                      walks: int = 3, block: int = 10_000) -> DataFrame:
+                      block: int = 10_000) -> DataFrame:
     """``doc_id``, ``item_id`` and ``distance`` of all documents that hold an item.
 
     An item is held if some part of the text is within ``most_edits`` edits per byte
@@ -129,30 +176,35 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, most_edits: fl
 
     def against(block_items):
         def make():
-            index = ItemIndex(block_items, walks)
+            index = ItemIndex(block_items, most_edits)
 
             def match(texts, rows):
                 made = {"doc_id": [], "item_id": [], "distance": []}
-                lists = [words_of_text(t) for t in texts]
-                every = [w for words in lists for w in [*words, b""]]
-                ends = np.cumsum([len(words) + 1 for words in lists])
+                lists = [plain_bytes(t) for t in texts]
+                every = b"\n" + b"\n".join(lists) + b"\n" * 17
+                ends = np.cumsum([len(t) + 1 for t in lists])
                 spots = defaultdict(set)
                 for n, start in index.candidates(every):
                     spots[n].add(start)
                 best: dict[tuple[int, int], int] = {}
                 for n, starts in spots.items():
-                    item_id, words = index.items[n]
-                    item, slack, done = b" ".join(words), len(words) // 4 + 2, {}
+                    item_id, item = index.items[n]
+                    edits = int(most_edits * len(item))
+                    windows: list[list[int]] = []
                     for start in sorted(starts):
-                        doc = int(np.searchsorted(ends, min(max(start + len(words) // 2, 0), ends[-1] - 1), "right"))
-                        if start < done.get(doc, start):
-                            continue
-                        done[doc] = start + slack
-                        begin = int(ends[doc]) - len(lists[doc]) - 1
-                        near = lists[doc][max(start - begin - slack, 0):max(start - begin + len(words) + 2 * slack, 0)]
-                        distance = edit_distance_within(item, b" ".join(near))
-                        if distance <= most_edits * len(item):
-                            best[doc, item_id] = min(distance, best.get((doc, item_id), distance))
+                        if windows and start - edits <= windows[-1][1]:
+                            windows[-1][1] = start + len(item) + edits
+                        else:
+                            windows.append([start - edits, start + len(item) + edits])
+                    for begin, end in windows:
+                        # a window may reach into several texts
+                        doc = int(np.searchsorted(ends, max(begin, 0), "right"))
+                        while doc < len(lists) and ends[doc] - len(lists[doc]) < end:
+                            first = int(ends[doc]) - len(lists[doc])
+                            distance = edit_distance_within(item, lists[doc][max(begin - first, 0):end - first])
+                            if distance <= edits:
+                                best[doc, item_id] = min(distance, best.get((doc, item_id), distance))
+                            doc += 1
                 for (doc, item_id), distance in best.items():
                     for name, value in zip(made, (rows["doc_id"][doc], item_id, distance)):
                         made[name].append(value)

@@ -47,6 +47,31 @@ def test_finds_planted_items_and_nothing_else(spark):
     assert {p for p in planted if p[0] < 8} <= pairs
 
 
+def test_finds_items_at_every_allowed_rate_of_edits(spark):
+    draw = random.Random(5)  # invented words, with misspellings made up for the test
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    vocabulary = ["".join(draw.choices(letters, k=draw.randint(2, 9))) for _ in range(2000)]
+    prose = lambda n: " ".join(draw.choices(vocabulary, k=n))
+
+    def edited(text, rate):
+        for _ in range(int(rate * len(text))):
+            at = draw.randrange(len(text))
+            text = text[:at] + draw.choice(["", draw.choice(letters), text[at] + draw.choice(letters)]) + text[at + 1:]
+        return text
+
+    items = [(n, prose(n)) for n in range(15, 61)]
+    cases = [(rate, i, f"{prose(30)} {edited(text, rate)} {prose(30)}")
+             for rate in (0.02, 0.05, 0.1, 0.15, 0.19) for i, text in items for _ in range(4)]
+    documents = [(k, text) for k, (_, _, text) in enumerate(cases)] + [(-k, prose(200)) for k in range(1, 200)]
+    found = benchmark_matches(spark.createDataFrame(documents, "doc_id long, text string"),
+                              spark.createDataFrame(items, "item_id long, text string"))
+    pairs = {(r.doc_id, r.item_id) for r in found.collect()}
+    assert pairs <= {(k, i) for k, (_, i, _) in enumerate(cases)}
+    for rate in {rate for rate, _, _ in cases}:
+        planted = {(k, i) for k, (r, i, _) in enumerate(cases) if r == rate}
+        assert len(planted & pairs) >= 0.98 * len(planted), rate
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, item_id long, text string")
     some = spark.createDataFrame([(1, 1, "a b c")], none.schema)
