@@ -1,16 +1,19 @@
 """Quality rules whose cutoffs carry a guarantee on good texts lost.
 
 A rule rejects a text when one of its measures lies above a cutoff. Cutoffs
-aren't guessed: on labelled texts, every candidate cutoff is tested for
-rejecting at most a given share of the good ones. The test is the exact
-binomial tail, its level is divided by the number of tests made (Bonferroni),
-and the strictest cutoff that passes is used. A stratum with too few labels to
-prove anything gets no cutoff and loses no text.
+aren't guessed: on labelled texts, all cutoffs together are tested for rejecting
+at most a given share of the good ones, from loose to strict in a fixed order,
+and the last ones before the first failure are used. The test is the exact
+binomial tail. As nothing is tested after a failure, the steps need no correction
+for their number; only the level is shared by the strata. A stratum with too few
+labels to prove anything gets no cutoff and loses no text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -98,29 +101,39 @@ def binomial_tail(k: Column, n: Column, p: float) -> Column:
         F.aggregate(steps, start, step, lambda acc: F.exp(acc["sum"])))
 
 
+def cutoff_steps(candidates: Mapping[str, Sequence[float]]) -> list[dict[str, float]]:
+    """Cutoffs from loose to strict; each step tightens one measure, all in turn."""
+    now: dict[str, float] = {}
+    steps = []
+    for cuts in zip_longest(*[sorted(c, reverse=True) for c in candidates.values()]):
+        for measure, cut in zip(candidates, cuts):
+            if cut is not None:
+                now[measure] = float(cut)
+                steps.append(dict(now))
+    return steps
+
+
 def certified_cutoffs(holdout: DataFrame, stratum: str, strata: int,
                       candidates: Mapping[str, Sequence[float]] = CANDIDATES,
                       max_false_rejection: float = 0.04, error: float = 0.05) -> DataFrame:
-    """The strictest cutoff of each measure proven harmless to good texts, per stratum.
+    """The strictest cutoffs proven harmless to good texts, per stratum.
 
     ``holdout`` holds good texts only, with the measures. With probability
     ``1 - error``, in every stratum at most ``max_false_rejection`` of good texts
-    lie above any of the returned cutoffs: the allowance is shared evenly by the
-    measures, and ``error`` by all tests. Returns ``stratum`` and one column per
+    lie above any of the returned cutoffs. Returns ``stratum`` and one column per
     measure, null where nothing could be proven.
     """
-    allowed = max_false_rejection / len(candidates)
-    tests = strata * sum(len(c) for c in candidates.values())
-    grid = [(m, c) for m, cuts in candidates.items() for c in cuts]
+    steps = cutoff_steps(candidates)
+    above = lambda cuts: reduce(Column.__or__, [F.col(m) > c for m, c in cuts.items()])
     counted = holdout.groupBy(stratum).agg(
-        F.count("*").alias("n"),
-        *[F.count_if(F.col(m) > c).alias(f"k{i}") for i, (m, c) in enumerate(grid)])
-    tried = counted.select(stratum, "n", F.explode(F.array(*[
-        F.struct(F.lit(m).alias("measure"), F.lit(float(c)).alias("cutoff"), F.col(f"k{i}").alias("k"))
-        for i, (m, c) in enumerate(grid)])).alias("t"))
-    proven = tried.where(binomial_tail(F.col("t.k"), F.col("n"), allowed) <= error / max(tests, 1))
-    return proven.groupBy(stratum).agg(
-        *[F.min(F.when(F.col("t.measure") == m, F.col("t.cutoff"))).alias(f"max_{m}") for m in candidates])
+        F.count("*").alias("n"), *[F.count_if(above(cuts)).alias(f"k{i}") for i, cuts in enumerate(steps)])
+    tried = counted.select(stratum, "n", F.posexplode(F.array(*[F.col(f"k{i}") for i in range(len(steps))])).alias("step", "k"))
+    failed = binomial_tail(F.col("k"), F.col("n"), max_false_rejection) > error / max(strata, 1)
+    proven = tried.groupBy(stratum).agg(
+        F.coalesce(F.min(F.when(failed, F.col("step"))), F.lit(len(steps))).alias("proven")).where("proven > 0")
+    return proven.select(stratum, *[
+        F.get(F.array(*[F.lit(cuts.get(m)).cast("double") for cuts in steps]), F.col("proven") - 1).alias(f"max_{m}")
+        for m in candidates])
 
 
 def judge(measures: DataFrame, cutoffs: DataFrame, stratum: str,

@@ -59,3 +59,10 @@ def test_cutoffs_spare_good_texts(spark):
     worst = spark.createDataFrame([("aa", 1.0, 0.0, 0.0, 0.0), ("few", 1.0, 1.0, 1.0, 1.0)], measures.schema)
     assert {r.lang: len(r.broken_rules) for r in judge(worst, cutoffs, "lang").collect()} == {"aa": 1, "few": 0}
     assert judge(measures.limit(0), cutoffs, "lang").count() == 0
+
+
+def test_few_good_texts_prove_cutoffs(spark):
+    rows = [(lang, 0.0, 0.0, 0.0, 0.0) for lang, n in (("enough", 120), ("few", 90)) for _ in range(n)]
+    measures = spark.createDataFrame(rows, "lang string, " + ", ".join(f"{m} double" for m in CANDIDATES))
+    cutoffs = {r.lang: r.max_symbol_share for r in certified_cutoffs(measures, "lang", 4).collect()}
+    assert cutoffs == {"enough": min(CANDIDATES["symbol_share"])}
