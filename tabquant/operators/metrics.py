@@ -6,13 +6,10 @@ Class 1 is the positive class. Rows with a NULL label are left out everywhere;
 rows with a NULL score are left out of the threshold metrics only.
 
 Threshold metrics need, for every distinct score, the positives and negatives
-scoring at or above it: a running sum in descending score order. A window over
-a whole model would put all of that model's rows in one task, so the running
-sum is split: distinct scores are cut into quantile buckets per model, each
-bucket's totals are summed, a small table of bucket offsets (buckets x models
-rows) gives the counts before each bucket, and only the within-bucket sums use
-a window. The previous point of a curve is the running count minus the row's
-own count, so curve areas are plain grouped sums and need no ``lag``.
+scoring at or above it: a running sum in descending score order, put together
+from bounded runs of scores (see :mod:`tabquant.operators.running`). The previous
+point of a curve is the running count minus the row's own count, so curve areas
+are plain grouped sums and need no ``lag``.
 """
 
 from __future__ import annotations
@@ -23,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabquant.functions.columns import count_below, ratio, with_bucket_index
+from tabquant.operators.running import RUN_BITS, running_sums, store_in_order
 
 BY = ("model",)
 
@@ -118,48 +116,20 @@ def _bucket_of(bounds: str, value: str, coarse: str = "_coarse") -> Column:
 
 
 def threshold_table(df: DataFrame, by: Sequence[str] = BY, score: str = "score",
-                    buckets: int = 128) -> DataFrame:
+                    run_bits: int = RUN_BITS) -> DataFrame:
     """Per group and distinct score (descending): running tp and fp, own counts and totals.
 
     Columns: ``by``, threshold, point_no (1 for the highest score), pos, neg (the
-    threshold's own counts), tp, fp, positives, negatives, n_thresholds.
+    threshold's own counts), tp, fp, positives, negatives, n_thresholds. The
+    distinct scores are sorted once and stored; the running counts are put
+    together from runs of ``2 ** run_bits`` of them.
     """
-    by = list(by)
-    counts = score_counts(df, by, score)
-    if buckets > 1:
-        fractions = [i / buckets for i in range(1, buckets)]
-        bounds = counts.groupBy(*by).agg(
-            F.percentile_approx("threshold", fractions, 10_000).alias("_bounds")) \
-            .withColumn("_coarse", with_bucket_index(F.col("_bounds")))
-        bucketed = counts.join(bounds, by).withColumn(
-            "_bucket", _bucket_of("_bounds", "threshold")).drop("_bounds", "_coarse")
-    else:
-        bucketed = counts.withColumn("_bucket", F.lit(0))
-
-    totals = bucketed.groupBy(*by, "_bucket").agg(
-        F.sum("pos").alias("_bpos"), F.sum("neg").alias("_bneg"),
-        F.count(F.lit(1)).alias("_bn"))
-    before = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*by)
-    offsets = totals.select(
-        *by, "_bucket",
-        F.coalesce(F.sum("_bpos").over(before), F.lit(0)).alias("_opos"),
-        F.coalesce(F.sum("_bneg").over(before), F.lit(0)).alias("_oneg"),
-        F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_on"),
-        F.sum("_bpos").over(whole).alias("positives"),
-        F.sum("_bneg").over(whole).alias("negatives"),
-        F.sum("_bn").over(whole).alias("n_thresholds"))
-
-    within = Window.partitionBy(*by, "_bucket").orderBy(F.desc("threshold")).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    return bucketed.join(offsets, by + ["_bucket"]).select(
-        *by, "threshold",
-        (F.col("_on") + F.row_number().over(
-            Window.partitionBy(*by, "_bucket").orderBy(F.desc("threshold")))).cast("int").alias("point_no"),
-        "pos", "neg",
-        (F.col("_opos") + F.sum("pos").over(within)).alias("tp"),
-        (F.col("_oneg") + F.sum("neg").over(within)).alias("fp"),
-        "positives", "negatives", "n_thresholds")
+    counts = score_counts(df, by, score).withColumn("one", F.lit(1))
+    ordered = store_in_order(counts, [*by, F.desc("threshold")])
+    return running_sums(ordered, by, ["one", "pos", "neg"], totals=True, run_bits=run_bits).select(
+        *by, "threshold", F.col("one_upto").cast("int").alias("point_no"), "pos", "neg",
+        F.col("pos_upto").alias("tp"), F.col("neg_upto").alias("fp"), F.col("pos_total").alias("positives"),
+        F.col("neg_total").alias("negatives"), F.col("one_total").alias("n_thresholds"))
 
 
 def _precision(tp: Column, fp: Column) -> Column:
@@ -203,29 +173,27 @@ def _anchor_precision(anchor: str) -> Column:
     raise ValueError("anchor must be 'first' or 'one'")
 
 
+def _point(number: Column | int, threshold: Column | None, **coordinates: Column | float) -> Column:
+    return F.struct(F.lit(number).cast("int").alias("point_no"), F.lit(threshold).cast("double").alias("threshold"),
+                    *[F.lit(c).cast("double").alias(n) for n, c in coordinates.items()])
+
+
 def pr_curve(table: DataFrame, anchor: str = "first", by: Sequence[str] = BY) -> DataFrame:
     """``(recall, precision)`` per threshold from high to low after an anchor at recall 0."""
-    points = table.select(*by, "point_no", "threshold",
-                          ratio(F.col("tp"), F.col("positives")).alias("recall"),
-                          _precision(F.col("tp"), F.col("fp")).alias("precision"))
-    anchors = table.where(F.col("point_no") == 1).select(
-        *by, F.lit(0).alias("point_no"), F.lit(None).cast("double").alias("threshold"),
-        F.lit(0.0).alias("recall"), _anchor_precision(anchor).alias("precision"))
-    return anchors.unionByName(points)
+    point = _point(F.col("point_no"), F.col("threshold"), recall=ratio(F.col("tp"), F.col("positives")),
+                   precision=_precision(F.col("tp"), F.col("fp")))
+    start = _point(0, None, recall=0.0, precision=_anchor_precision(anchor))
+    return table.select(*by, F.inline(F.when(F.col("point_no") == 1, F.array(start, point)).otherwise(F.array(point))))
 
 
 def roc_curve(table: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     """``(fpr, tpr)`` per threshold from high to low, between the corners (0, 0) and (1, 1)."""
-    points = table.select(*by, "point_no", "threshold",
-                          ratio(F.col("fp"), F.col("negatives")).alias("fpr"),
-                          ratio(F.col("tp"), F.col("positives")).alias("tpr"))
-    first = table.where(F.col("point_no") == 1)
-    start = first.select(*by, F.lit(0).alias("point_no"), F.lit(None).cast("double").alias("threshold"),
-                         F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))
-    end = first.select(*by, (F.col("n_thresholds") + 1).cast("int").alias("point_no"),
-                       F.lit(None).cast("double").alias("threshold"),
-                       F.lit(1.0).alias("fpr"), F.lit(1.0).alias("tpr"))
-    return start.unionByName(points).unionByName(end)
+    point = _point(F.col("point_no"), F.col("threshold"), fpr=ratio(F.col("fp"), F.col("negatives")),
+                   tpr=ratio(F.col("tp"), F.col("positives")))
+    start, end = _point(0, None, fpr=0.0, tpr=0.0), _point(F.col("n_thresholds") + 1, None, fpr=1.0, tpr=1.0)
+    first, last = F.col("point_no") == 1, F.col("point_no") == F.col("n_thresholds")
+    return table.select(*by, F.inline(F.when(first & last, F.array(start, point, end)).when(first, F.array(start, point))
+                                      .when(last, F.array(point, end)).otherwise(F.array(point))))
 
 
 def area_under_pr(table: DataFrame, anchor: str = "first", by: Sequence[str] = BY) -> DataFrame:

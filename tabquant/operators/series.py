@@ -4,57 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabquant.functions.columns import count_below, with_bucket_index
+from tabquant.operators.running import RUN_BITS, running_sums, store_in_order
 
 
-def positions(df: DataFrame, order: str, by: Sequence[str] = (), buckets: int = 64,
-              name: str = "position") -> DataFrame:
+def positions(df: DataFrame, order: str, by: Sequence[str] = (), name: str = "position",
+              run_bits: int = RUN_BITS) -> DataFrame:
     """Add each row's 1-based position in ``order`` (within each ``by`` group).
 
-    Equal to ``row_number()`` over the order, without gathering a group into
-    one task: the order key is cut into quantile buckets, each bucket's rows
-    are counted, the counts of earlier buckets give each bucket's offset, and
-    only the row number within a bucket uses a window. NULL keys come first,
-    as in an ascending window. Without ``by``, the bounds (at most ``buckets``
-    values) and the bucket counts (at most ``buckets`` rows) are fetched first
-    and applied as literals; with ``by`` they are small per-group tables joined
-    back on the group.
+    Equal to ``row_number()`` over the order, without gathering a group into one
+    task: positions are running counts over runs of the sorted rows. NULL keys
+    come first, as in an ascending window.
     """
-    fractions = [i / buckets for i in range(1, buckets)]
-    within = Window.partitionBy(*by, "_bucket").orderBy(order)
-    if not by:
-        found = df.agg(F.percentile_approx(order, fractions, 10_000).alias("b")).first()["b"] or []
-        key_type = df.schema[order].dataType.simpleString()
-        bounds = (F.array(*[F.lit(b) for b in found]) if found
-                  else F.array().cast(f"array<{key_type}>"))
-        bucket = F.coalesce(count_below(bounds, with_bucket_index(bounds), F.col(order)), F.lit(0))
-        bucketed = df.withColumn("_bucket", bucket)
-        counts = sorted((r["_bucket"], r["count"]) for r in bucketed.groupBy("_bucket").count().collect())
-        offsets, running = {}, 0
-        for b, n in counts:
-            offsets[b] = running
-            running += n
-        offset = (F.element_at(F.create_map(*[F.lit(x) for b, o in offsets.items() for x in (b, o)]),
-                               F.col("_bucket")) if offsets else F.lit(0))
-        return bucketed.withColumn(name, (offset + F.row_number().over(within)).cast("long")) \
-            .drop("_bucket")
-
-    keys = list(by)
-    group_bounds = df.groupBy(*keys).agg(
-        F.percentile_approx(order, fractions, 10_000).alias("_bounds")) \
-        .withColumn("_coarse", with_bucket_index(F.col("_bounds")))
-    bucketed = df.join(group_bounds, keys).withColumn(
-        "_bucket", F.coalesce(count_below(F.col("_bounds"), F.col("_coarse"), F.col(order)), F.lit(0))) \
-        .drop("_bounds", "_coarse")
-    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets_table = bucketed.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n")).select(
-        *keys, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return bucketed.join(offsets_table, keys + ["_bucket"]) \
-        .withColumn(name, (F.col("_offset") + F.row_number().over(within)).cast("long")) \
-        .drop("_bucket", "_offset")
+    ordered = store_in_order(df.withColumn("_one", F.lit(1)), [*by, order])
+    return running_sums(ordered, by, ["_one"], run_bits=run_bits).select(
+        *df.columns, F.col("_one_upto").cast("long").alias(name))
 
 
 def time_index(df: DataFrame, order: str, start: float = 1950, frequency: float = 1,

@@ -8,6 +8,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabquant.session import new_work_folder
+
 
 def _check_replaceable(df: DataFrame, path: str) -> None:
     """Refuse to replace a folder unless it is absent, empty, or holds the same columns.
@@ -47,6 +49,17 @@ def replace_parquet(df: DataFrame, path: str) -> DataFrame:
     return scan_parquet(df.sparkSession, path)
 
 
+def store_step(df: DataFrame, step: str) -> DataFrame:
+    """Write an intermediate table to a fresh folder of the shared checkpoint folder and read it back.
+
+    What follows starts from the files, so it survives lost executors and sees the
+    same rows however often it is planned.
+    """
+    folder = new_work_folder(df.sparkSession, step)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def query_views(spark: SparkSession, sql: str, **frames: DataFrame) -> DataFrame:
     """Run ``sql`` with each keyword frame visible under its keyword as a view name.
 

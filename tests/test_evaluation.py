@@ -82,17 +82,17 @@ def _random_scores(spark, n=3000, seed=7):
     return spark.createDataFrame(rows, "model string, row_id int, label double, score double, prediction double")
 
 
-def test_bucket_count_does_not_change_results(spark):
+def test_run_length_does_not_change_results(spark):
     df = _random_scores(spark)
     cols = ["model", "threshold", "point_no", "tp", "fp", "positives", "negatives"]
-    one = sorted(tuple(r) for r in metrics.threshold_table(df, buckets=1).select(*cols).collect())
-    many = sorted(tuple(r) for r in metrics.threshold_table(df, buckets=16).select(*cols).collect())
+    one = sorted(tuple(r) for r in metrics.threshold_table(df, run_bits=30).select(*cols).collect())
+    many = sorted(tuple(r) for r in metrics.threshold_table(df, run_bits=4).select(*cols).collect())
     assert one == many
 
 
 def test_roc_area_is_pairwise_probability(spark):
     df = _random_scores(spark, n=600)
-    got = {r["model"]: r["area"] for r in metrics.area_under_roc(metrics.threshold_table(df, buckets=8)).collect()}
+    got = {r["model"]: r["area"] for r in metrics.area_under_roc(metrics.threshold_table(df, run_bits=3)).collect()}
     rows = [r for r in df.collect() if r["label"] is not None and r["score"] is not None]
     for model in ("a", "b"):
         pos = [r["score"] for r in rows if r["model"] == model and r["label"] == 1.0]
@@ -103,7 +103,7 @@ def test_roc_area_is_pairwise_probability(spark):
 
 def test_areas_match_spark_ml(spark):
     df = _random_scores(spark).where(F.col("model") == "a").where(F.col("label").isNotNull())
-    table = metrics.threshold_table(df, buckets=8)
+    table = metrics.threshold_table(df, run_bits=3)
     ours = table.transform(metrics.curve_areas).first()
     with_raw = df.select("label", F.array(-F.col("score"), F.col("score")).alias("raw"))
     from pyspark.ml.functions import array_to_vector

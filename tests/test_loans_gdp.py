@@ -83,20 +83,20 @@ def test_propagate_nulls_blanks_incomplete_columns(spark):
     assert z[(1, "a")] is None and z[(3, "b")] == 1.0
 
 
-@pytest.mark.parametrize("buckets", [1, 4, 64])
-def test_positions_equal_row_number(spark, buckets):
+@pytest.mark.parametrize("run_bits", [0, 4, 16])
+def test_positions_equal_row_number(spark, run_bits):
     import random
     from pyspark.sql import Window
     from pyspark.sql import functions as F
-    rng = random.Random(buckets)
+    rng = random.Random(run_bits)
     rows = [(rng.choice("abc"), rng.choice([None] + list(range(40)))) for _ in range(500)]
     df = spark.createDataFrame(rows, "g string, k int")
     def key(r):
         return (r[0], r[1] is not None, r[1] or 0, r[2])
-    got = sorted((tuple(r) for r in series.positions(df, "k", ["g"], buckets=buckets)
+    got = sorted((tuple(r) for r in series.positions(df, "k", ["g"], run_bits=run_bits)
                   .select("g", "k", "position").collect()), key=key)
     want = sorted((tuple(r) for r in df.withColumn(
         "position", F.row_number().over(Window.partitionBy("g").orderBy("k"))).collect()), key=key)
     assert got == want
-    whole = sorted(r["position"] for r in series.positions(df, "k", buckets=buckets).collect())
+    whole = sorted(r["position"] for r in series.positions(df, "k", run_bits=run_bits).collect())
     assert whole == list(range(1, 501))

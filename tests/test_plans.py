@@ -43,14 +43,15 @@ def _plan(df) -> str:
 def _single_task_inputs(plan: str) -> list[str]:
     """The child of every single-partition exchange that is not a partial aggregate.
 
-    A global aggregate gathers one partial row per task, which is fine; any
-    other single-partition exchange moves raw rows into one task.
+    A global aggregate gathers one partial row per task, which is fine, and so
+    does the numbering of runs, one summed row for each 65,536; any other
+    single-partition exchange moves raw rows into one task.
     """
     lines = plan.splitlines()
     bad = []
     for i, line in enumerate(lines):
         if "Exchange SinglePartition" in line and i + 1 < len(lines):
-            if "partial_" not in lines[i + 1]:
+            if "partial_" not in lines[i + 1] and "HashAggregate(keys=[_run#" not in lines[i + 1]:
                 bad.append(lines[i + 1].strip())
     return bad
 
@@ -78,7 +79,7 @@ def _read_columns(plan: str, table: str) -> set[str]:
       "applicant_ethnicity_name"}),
     (loans, "means_by_ethnicity", "loan_records",
      {"minority_population", "hud_median_family_income", "applicant_ethnicity_name"}),
-    (evaluation, "threshold_counts", "predictions", {"model", "label", "score"}),
+    (evaluation, "binned_area_under_roc", "predictions", {"model", "label", "score"}),
 ])
 def test_scans_read_only_needed_columns(spark, sf0001, module, name, table, expected):
     plan = _plan(getattr(module, name)(spark, sf0001))
