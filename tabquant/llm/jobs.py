@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabquant.llm import (attention_quality, decontaminate, language_model, packing, quality_rules, repeats,
-                          sharding, simhash, url_filter, warc)
+from tabquant.llm import (attention_quality, decontaminate, language_model, line_dedup, packing, quality_rules,
+                          repeats, sharding, simhash, url_filter, warc, whitening)
 from tabquant.llm.words import stored
 from tabquant.sources.tables import read_table
 
@@ -115,3 +115,16 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all pages to web archives and read back what was captured, by url and time."""
     return warc.archive_pages(read_table(spark, tables_dir, "pages")).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Project all usable embeddings on the eight directions of most variance, scaled to unit variance."""
+    found = whitening.whiten(read_table(spark, tables_dir, "embeddings"), components=8)
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drop all lines that recur in ten or more documents; tell what is left of every document."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    cut = line_dedup.drop_lines(documents, line_dedup.keep_bitmaps(documents, min_chars=1, min_documents=10))
+    return cut.select("row.doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
