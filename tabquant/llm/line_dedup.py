@@ -44,7 +44,8 @@ def keep_bitmaps(documents: DataFrame, key: str = "doc_id", text: str = "text",
     document. An empty table gives an empty result.
     """
     document = ["document_1", "document_2"]
-    lines = documents.select(*_identity(key, text), F.posexplode(lines_of(F.col(text))).alias("place", "line"))
+    named = documents.select(*_identity(key, text), F.col(text).alias("text"))  # hashed once, not for every line
+    lines = named.select(*document, F.posexplode(lines_of(F.col("text"))).alias("place", "line"))
     keyed = lines.select(*document, "place", line_key(F.col("line")).alias("key")).where(
         F.char_length("key") >= min_chars)
     hashes = ["hash_1", "hash_2"]
