@@ -46,9 +46,21 @@ def percent_change(open_: str | Column, close: str | Column) -> Column:
 
 
 def abs_move_above(open_: str | Column, close: str | Column, threshold: float) -> Column:
-    """``|close - open| > threshold`` on prices rounded to four decimals, compared exactly."""
-    o, c = col(open_).cast(CENTS4_TYPE), col(close).cast(CENTS4_TYPE)
-    return F.abs(c - o) > F.lit(Decimal(str(threshold)))
+    """``|close - open| > threshold`` on prices rounded to four decimals, compared exactly.
+
+    Prices of 10^14 and more, which have no four exact decimals as doubles, are compared as they are.
+    """
+    o, c = col(open_), col(close)
+    exact = F.abs(c.try_cast(CENTS4_TYPE) - o.try_cast(CENTS4_TYPE)) > F.lit(Decimal(str(threshold)))
+    return F.coalesce(exact, F.abs(c - o) > F.lit(float(threshold)))
+
+
+def signed_return(first: Column, last: Column) -> Column:
+    """``(last - first) / first * 100`` of exact prices, rounded half away from zero to 5 places.
+
+    NULL if ``first`` is 0; exact for the reason given at :func:`percent_change`.
+    """
+    return F.try_divide((last - first) * F.lit(100), first).cast(PCT_TYPE)
 
 
 def seeded_bucket(key: str | Column, seed: int | str, buckets: int = 10_000) -> Column:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tabquant.functions.columns import seeded_bucket
+from tabquant.operators.metrics import weighted_metrics
 from tabquant.session import run_concurrently
 
 SPLIT_BUCKETS = 10_000
@@ -231,3 +232,41 @@ def cross_validate(rows: DataFrame, estimator: Estimator, fold_col: str,
         return (per_fold, models[folds]) if refit else per_fold
     finally:
         rows.unpersist()
+
+
+#: What a candidate can be chosen by, and the column of :func:`weighted_metrics` that holds it.
+SELECTION_METRICS = {"accuracy": "accuracy", "f1": "weighted_f1", "weightedPrecision": "weighted_precision",
+                     "weightedRecall": "weighted_recall"}
+
+
+def select_model(rows: DataFrame, candidates: Sequence[Estimator], fold_col: str,
+                 score: Callable[[object, DataFrame], DataFrame], metric: str = "accuracy",
+                 parallelism: int = 4) -> tuple[list[float], int, object]:
+    """Compare estimators on shared folds and fit the best one on all rows.
+
+    Every candidate is fitted on the rows outside a fold and scored on the fold,
+    for each fold; all held-out predictions are evaluated in one job. Returns each
+    candidate's plain mean of its fold values, the number of the best candidate (the
+    first of equals) and that candidate fitted on all ``rows``. Folds without rows
+    don't count. ``metric`` is one of :data:`SELECTION_METRICS`.
+    """
+    if metric not in SELECTION_METRICS:
+        raise ValueError(f"metric must be one of {sorted(SELECTION_METRICS)}")
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        held_out = [r[0] for r in rows.select(fold_col).distinct().collect()]
+        if len(held_out) < 2:
+            raise ValueError("at least two folds must have rows")
+        pairs = [(c, k) for c in range(len(candidates)) for k in sorted(held_out)]
+        models = run_concurrently([lambda c=c, k=k: candidates[c].fit(rows.where(F.col(fold_col) != k))
+                                   for c, k in pairs], parallelism)
+        scored = [score(model, rows.where(F.col(fold_col) == k)).select(
+            F.lit(c).alias("candidate"), F.lit(k).alias("fold"), "label", "prediction")
+            for (c, k), model in zip(pairs, models)]
+        values = weighted_metrics(reduce(DataFrame.unionByName, scored), ["candidate", "fold"]).groupBy("candidate").agg(
+            F.avg(SELECTION_METRICS[metric])).collect()
+        means = [mean for _, mean in sorted(map(tuple, values))]
+        best = max(range(len(means)), key=lambda c: (means[c], -c))
+        return means, best, candidates[best].fit(rows)
+    finally:
+        rows.unpersist()

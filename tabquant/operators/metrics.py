@@ -148,8 +148,7 @@ def recall_by_threshold(table: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     return table.select(*by, "threshold", ratio(F.col("tp"), F.col("positives")).alias("recall"))
 
 
-def fbeta_by_threshold(table: DataFrame, beta: float = 2.0, by: Sequence[str] = BY,
-                       name: str = "fbeta") -> DataFrame:
+def _fbeta(beta: float) -> Column:
     """``(1 + b^2) p r / (b^2 p + r)``, 0 when the denominator is 0."""
     if beta <= 0:
         raise ValueError("beta must be positive")
@@ -157,8 +156,20 @@ def fbeta_by_threshold(table: DataFrame, beta: float = 2.0, by: Sequence[str] =
     r = ratio(F.col("tp"), F.col("positives"))
     b2 = F.lit(float(beta) ** 2)
     den = b2 * p + r
-    f = F.when(den == 0, F.lit(0.0)).otherwise((1 + b2) * p * r / den)
-    return table.select(*by, "threshold", f.alias(name))
+    return F.when(den == 0, F.lit(0.0)).otherwise((1 + b2) * p * r / den)
+
+
+def fbeta_by_threshold(table: DataFrame, beta: float = 2.0, by: Sequence[str] = BY,
+                       name: str = "fbeta") -> DataFrame:
+    """The F-beta score at every threshold, 0 where precision and recall are."""
+    return table.select(*by, "threshold", _fbeta(beta).alias(name))
+
+
+def scores_by_threshold(table: DataFrame, by: Sequence[str] = BY) -> DataFrame:
+    """Precision, recall, F1 and F2 at every threshold in one projection."""
+    return table.select(*by, "threshold", _precision(F.col("tp"), F.col("fp")).alias("precision"),
+                        ratio(F.col("tp"), F.col("positives")).alias("recall"),
+                        _fbeta(1.0).alias("f1"), _fbeta(2.0).alias("f2"))
 
 
 def f1_by_threshold(table: DataFrame, by: Sequence[str] = BY) -> DataFrame:

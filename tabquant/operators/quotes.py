@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabquant.functions.columns import abs_move_above, exact_price, percent_change
+from tabquant.functions.columns import abs_move_above, exact_price, percent_change, signed_return
 
 MOVE_COLUMNS = ["symbol", "dt", "open", "high", "low", "close", "volume"]
 
@@ -156,3 +156,33 @@ def restatements(quotes: DataFrame) -> DataFrame:
         .alias("days_between"),
         F.min("close").alias("_low"), F.max("close").alias("_high"))
     return loads.where(F.col("_low") < F.col("_high")).drop("_low", "_high")
+
+
+def monthly_bars(quotes: DataFrame) -> DataFrame:
+    """One price bar per symbol and ``month`` (its first day) from one quote per date.
+
+    The open is that of the earliest date with one, the close that of the latest; NULLs
+    are skipped everywhere. All values combine map-side.
+    """
+    at = lambda c: F.when(F.col(c).isNotNull(), F.col("dt"))
+    return quotes.groupBy("symbol", "month").agg(
+        F.count("dt").alias("n_days"), F.min_by("open", at("open")).alias("open"), F.max("high").alias("high"),
+        F.min("low").alias("low"), F.max_by("close", at("close")).alias("close"), F.sum("volume").alias("volume"))
+
+
+def yearly_returns(quotes: DataFrame) -> DataFrame:
+    """Each symbol's return from its first to its last close of every year, ranked within the year.
+
+    ``quotes`` has one row per (symbol, dt); dates without a close don't count. Equal
+    returns share a rank; a return that can't be told, from a first close of 0, has none.
+    """
+    closes = quotes.select("symbol", "dt", F.year("dt").alias("year"), exact_price("close").alias("close")) \
+        .where(F.col("close").isNotNull())
+    ends = closes.groupBy("symbol", "year").agg(
+        F.min("dt").alias("first_dt"), F.max("dt").alias("last_dt"),
+        F.min_by("close", "dt").alias("first_close"), F.max_by("close", "dt").alias("last_close"))
+    told = ends.withColumn("return_pct", signed_return(F.col("first_close"), F.col("last_close")))
+    # a year has one row per symbol by now
+    rank = F.rank().over(Window.partitionBy("year").orderBy(F.desc_nulls_last("return_pct")))
+    return told.select("symbol", "year", "first_dt", "last_dt", "first_close", "last_close", "return_pct",
+                       F.when(F.col("return_pct").isNotNull(), rank).alias("rank_no"))

@@ -12,9 +12,10 @@ every report from the stored rows, so the model is fitted and applied once.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.ml.classification import NaiveBayesModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabquant.functions.columns import ratio
@@ -181,12 +182,7 @@ def _write_curves(stored: DataFrame, model: str, score: str, output: str) -> Non
     """
     single = stored.withColumn("model", F.lit(model))
     table = replace_parquet(metrics.threshold_table(single, score=score), f"{output}/thresholds")
-    keys = ["model", "threshold"]
-    by_threshold = metrics.precision_by_threshold(table) \
-        .join(metrics.recall_by_threshold(table), keys) \
-        .join(metrics.f1_by_threshold(table), keys) \
-        .join(metrics.fbeta_by_threshold(table, 2.0).withColumnRenamed("fbeta", "f2"), keys)
-    reports = {"accuracy": metrics.accuracy(single), "by_threshold": by_threshold,
+    reports = {"accuracy": metrics.accuracy(single), "by_threshold": metrics.scores_by_threshold(table),
                "pr_curve": metrics.pr_curve(table), "roc_curve": metrics.roc_curve(table),
                "areas": metrics.curve_areas(table)}
     run_concurrently([lambda name=name, df=df: write_parquet(df, f"{output}/{name}")
@@ -311,3 +307,32 @@ def logistic_admissions(spark: SparkSession, tables_dir: str, output: str | None
     stored = replace_parquet(scored, f"{output}/predictions")
     _write_curves(stored, "logistic", "probability", output)
     return stored
+
+
+def admission_model_comparison(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Naive Bayes, the five-tree forest and logistic regression, fitted and tested on the same rows.
+
+    One split serves all three models, which are fitted as concurrent jobs. Their test
+    predictions are stored together under ``<output>/predictions`` and evaluated in one
+    pass. Returns one row per model, with a rank by accuracy that equals share.
+    """
+    output = output or new_work_folder(spark, "admission_comparison")
+    split, train, test = _split_vectors(spark, tables_dir)
+    split.persist()
+    try:
+        bayes, forest, logistic = run_concurrently([
+            lambda: clf.naive_bayes_fit(train), lambda: clf.forest_fit(train, trees=5, depth=4, bins=32, seed=17),
+            lambda: clf.logistic_fit(train, 0.0)])
+        scored = {"naive_bayes": clf.naive_bayes_log_odds(bayes, test), "random_forest": clf.forest_votes(forest, test),
+                  "logistic": clf.logistic_probability(logistic, test)}
+        stored = replace_parquet(reduce(DataFrame.unionByName, [
+            df.select(F.lit(name).alias("model"), KEY, "label", "prediction") for name, df in scored.items()]),
+            f"{output}/predictions")
+    finally:
+        split.unpersist()
+    areas = metrics.curve_areas(metrics.threshold_table(stored, score="prediction"))
+    tp, fp, tn, fn = (F.col(c) for c in ("tp", "fp", "tn", "fn"))
+    compared = metrics.confusion_counts(stored).join(areas, "model").withColumn("test_rows", tp + fp + tn + fn)
+    return compared.select(
+        "model", "test_rows", "tp", "fp", "tn", "fn", ratio(tp + tn, F.col("test_rows")).alias("accuracy"), "auc_roc",
+        "auc_pr", F.rank().over(Window.orderBy(F.desc(tp + tn))).alias("rank_no"))  # three rows

@@ -8,7 +8,7 @@ arrive in several spellings; grouping keys are kept exactly as stored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabquant.operators import frames
@@ -110,3 +110,27 @@ def loan_document_import(spark: SparkSession, tables_dir: str,
     """Store every record as one flat JSON document (NULL columns left out) in a JSON Lines folder."""
     target = target or new_work_folder(spark, "loan_documents")
     return write_documents(_loans(spark, tables_dir), target, "record_id")
+
+
+#: The decisions that count, and those of them that are denials, in lower case.
+DENIED = "application denied by financial institution"
+DECIDED = ("loan originated", "application approved but not accepted", DENIED)
+
+
+def loan_denial_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often applications are denied per loan type and ethnicity, against the loan type's own rate.
+
+    A ``rate_ratio`` of 1.2 means a fifth more denials than for the loan type as a whole.
+    Copies of a record count once; case and padding of the categories don't matter.
+    """
+    plain = lambda c: F.lower(F.trim(c))
+    decided = _loans(spark, tables_dir).select(
+        "record_id", plain("action_taken_name").alias("action"), plain("loan_type_name").alias("loan_type"),
+        plain("applicant_ethnicity_name").alias("ethnicity")).where(
+        F.col("action").isin(*DECIDED) & (F.col("loan_type") != "") & (F.col("ethnicity") != ""))
+    counts = decided.dropDuplicates(["record_id"]).groupBy("loan_type", "ethnicity").agg(
+        F.count("*").alias("n_decided"), F.count_if(F.col("action") == DENIED).alias("n_denied"))
+    whole = Window.partitionBy("loan_type")  # over the counts: one row per ethnicity
+    rate = F.col("n_denied") / F.col("n_decided")
+    return counts.select("loan_type", "ethnicity", "n_decided", "n_denied", rate.alias("denial_rate"),
+                         F.try_divide(rate, F.sum("n_denied").over(whole) / F.sum("n_decided").over(whole)).alias("rate_ratio"))

@@ -8,6 +8,8 @@ the training rows only, inside the pipeline.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from tabquant.operators import classifiers as clf
 from tabquant.session import new_work_folder
 from tabquant.sources.sinks import replace_parquet
 from tabquant.sources.tables import read_table
+from tabquant.sources.text import scan_csv_quoted
 
 NUMERIC = ["pclass", "age", "sib_sp", "parch", "fare"]
 CATEGORICAL = ["sex"]
@@ -50,10 +53,9 @@ def passenger_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
         _text("embarked").alias("embarked"))
 
 
-def _valid(spark: SparkSession, tables_dir: str, folds: int, seed: int) -> DataFrame:
+def _valid(passengers: DataFrame, folds: int, seed: int) -> DataFrame:
     """Rows with a 0/1 survival label, features prepared, and a seeded fold per passenger."""
-    p = read_table(spark, tables_dir, "passengers")
-    return p.where(F.col("survived").isin("0", "1")).select(
+    return passengers.where(F.col("survived").isin("0", "1")).select(
         KEY, F.col("survived").cast("double").alias("label"),
         *[_number(c).alias(c) for c in NUMERIC],
         F.lower(F.trim(F.col("sex"))).alias("sex"),
@@ -69,7 +71,7 @@ def passenger_cross_validation(spark: SparkSession, tables_dir: str, folds: int
     and a ``mean`` row; stores the fold results and the refitted model.
     """
     output = output or new_work_folder(spark, "passenger_cross_validation")
-    rows = _valid(spark, tables_dir, folds, seed)
+    rows = _valid(read_table(spark, tables_dir, "passengers"), folds, seed)
     pipeline = clf.forest_pipeline(NUMERIC, CATEGORICAL, trees=2, depth=5, seed=seed)
     per_fold, model = clf.cross_validate(rows, pipeline, "fold", clf.pipeline_probability, folds,
                                          refit=True)
@@ -84,7 +86,32 @@ def passenger_forest_scoring(spark: SparkSession, tables_dir: str, seed: int = 1
                              folder: str | None = None) -> DataFrame:
     """Fit the two-tree survival forest on every valid row, save it, and score every valid row."""
     folder = folder or new_work_folder(spark, "passenger_forest")
-    rows = _valid(spark, tables_dir, 3, seed)
+    rows = _valid(read_table(spark, tables_dir, "passengers"), 3, seed)
     model = clf.forest_pipeline(NUMERIC, CATEGORICAL, trees=2, depth=5, seed=seed).fit(rows)
     model.write().overwrite().save(folder)
     return clf.pipeline_probability(model, rows).select(KEY, "label", "probability", "prediction")
+
+
+#: Trees and greatest depth of the forests compared by default.
+FORESTS = ((2, 4), (2, 5), (5, 4), (5, 5))
+
+
+def select_passenger_forest(spark: SparkSession, path: str, metric: str = "accuracy",
+                            forests: Sequence[tuple[int, int]] = FORESTS, folds: int = 3, seed: int = 17,
+                            output: str | None = None) -> DataFrame:
+    """Choose a survival forest for the passengers in the header CSV files under ``path``.
+
+    Every column is read as text and commas inside quoted names stay. Each of
+    ``forests`` (trees, depth) is scored by ``metric`` on every fold after the whole
+    pipeline, mean filling included, was fitted on the others. The best one is refitted
+    on all valid rows and saved under ``<output>/model``. Returns the comparison, stored
+    under ``<output>/candidates``: one row per forest, exactly one of them ``best``.
+    """
+    output = output or new_work_folder(spark, "passenger_selection")
+    rows = _valid(scan_csv_quoted(spark, path, header=True), folds, seed)
+    candidates = [clf.forest_pipeline(NUMERIC, CATEGORICAL, trees, depth, seed) for trees, depth in forests]
+    means, best, model = clf.select_model(rows, candidates, "fold", clf.pipeline_probability, metric)
+    model.write().overwrite().save(f"{output}/model")
+    compared = [(*forest, metric, mean, i == best) for i, (forest, mean) in enumerate(zip(forests, means))]
+    return replace_parquet(spark.createDataFrame(
+        compared, "trees int, depth int, metric string, mean_metric double, best boolean"), f"{output}/candidates")

@@ -18,8 +18,9 @@ from tabquant.functions.columns import PCT_TYPE, percent_change
 from tabquant.operators import quotes as ops
 from tabquant.session import new_work_folder, run_concurrently
 from tabquant.sources import quote_files as qf
-from tabquant.sources.keyed import append_new_keys, create_table_if_absent, unique_table_name
-from tabquant.sources.sinks import query_views, replace_parquet, write_parquet
+from tabquant.sources.keyed import (append_new_keys, create_table_if_absent, rows_with_new_keys,
+                                    unique_table_name)
+from tabquant.sources.sinks import query_views, replace_parquet, store_step, write_parquet
 from tabquant.sources.tables import read_table
 
 # A quote table keyed by ticker and date; pct_change is filled by a later step.
@@ -64,6 +65,12 @@ def split_quote_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     return qf.split_plain_fields(_lines(spark, tables_dir))
 
 
+def _table_rows(parsed: DataFrame) -> DataFrame:
+    """Parsed quotes with the quote table's columns, beside the line that each came from."""
+    return parsed.select(*QUOTE_TABLE_COLUMNS[:-1], F.lit(None).cast(PCT_TYPE).alias("pct_change"),
+                         "line_no", "file_name")
+
+
 def _load_quote_table(spark: SparkSession, lines: DataFrame, table: str, location: str) -> None:
     """Create the keyed quote table if absent and append each file without its first line.
 
@@ -71,12 +78,46 @@ def _load_quote_table(spark: SparkSession, lines: DataFrame, table: str, locatio
     rows the smaller line number wins.
     """
     create_table_if_absent(spark, table, QUOTE_TABLE_SCHEMA, location)
-    parsed = qf.parsed_quotes(qf.classify_lines(qf.skip_first_lines(lines)))
-    rows = parsed.select(*QUOTE_TABLE_COLUMNS[:-1], F.lit(None).cast(PCT_TYPE).alias("pct_change"),
-                         "line_no", "file_name")
+    rows = _table_rows(qf.parsed_quotes(qf.classify_lines(qf.skip_first_lines(lines))))
     append_new_keys(spark, rows, table, ["symbol", "dt"], ["line_no", "file_name"])
 
 
+def quote_load_report(spark: SparkSession, tables_dir: str, table: str | None = None,
+                      output: str | None = None) -> DataFrame:
+    """Load quote files into the keyed quote table and account for every line of every file.
+
+    Each file's first line is skipped, whatever it holds. Per (symbol, dt) the smallest
+    line number is stored (at a tie the smaller file name), unless the table under
+    ``<output>/table`` holds the key already. One row per file, also stored under
+    ``<output>/report``: its lines are ignored (first, blank and header lines), rejected
+    (kept with their reason under ``<output>/quarantine``), duplicates or loaded, and the
+    four counts add up to ``n_lines``. The rows to load are written down with their files
+    before they are appended, so the report tells what was stored and not what was meant
+    to be. Running it again with the same ``output`` loads nothing.
+    """
+    output = output or new_work_folder(spark, "quote_load")
+    table = table or unique_table_name("quote_load", output)
+    create_table_if_absent(spark, table, QUOTE_TABLE_SCHEMA, f"{output}/table")
+    lines = store_step(qf.classify_lines(_lines(spark, tables_dir)), "quote-load-lines")
+    first = lines.groupBy("file_name").agg(F.min("line_no").alias("first_line"))
+    placed = lines.join(first, "file_name").withColumn(
+        "kind", F.when(F.col("line_no") == F.col("first_line"), "first").otherwise(F.col("kind")))
+    fresh = store_step(rows_with_new_keys(spark, _table_rows(placed.where("kind = 'parsed'")), table,
+                                          ["symbol", "dt"], ["line_no", "file_name"]), "quote-load-rows")
+    fresh.select(*QUOTE_TABLE_COLUMNS).write.insertInto(table)
+    write_parquet(qf.rejected_lines(placed), f"{output}/quarantine")
+
+    loaded = fresh.groupBy("file_name").agg(F.count("*").alias("n_loaded"))
+    of_kind = lambda *kinds: F.count_if(F.col("kind").isin(*kinds))
+    counts = placed.groupBy("file_name").agg(
+        F.count("*").alias("n_lines"), of_kind("first", "blank", "header").alias("n_ignored"),
+        of_kind("rejected").alias("n_rejected"), of_kind("parsed").alias("n_parsed"))
+    n_loaded = F.coalesce("n_loaded", F.lit(0))
+    return replace_parquet(counts.join(loaded, "file_name", "left").select(
+        "file_name", qf.symbol_of("file_name").alias("symbol"), "n_lines", "n_ignored", "n_rejected",
+        (F.col("n_parsed") - n_loaded).alias("n_duplicates"), n_loaded.alias("n_loaded")), f"{output}/report")
+
+
 def quote_table_append(spark: SparkSession, tables_dir: str, table: str | None = None,
                        location: str | None = None) -> DataFrame:
     """Append parsed quote files by position into a table keyed by (symbol, dt).

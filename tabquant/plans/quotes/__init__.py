@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabquant.operators import quotes as ops
 from tabquant.session import new_work_folder
-from tabquant.sources.keyed import append_new_keys, create_table_if_absent, unique_table_name
+from tabquant.sources.keyed import append_new_keys, create_table_if_absent, keep_first, unique_table_name
 from tabquant.sources.sinks import replace_parquet
 from tabquant.sources.tables import read_table
 
@@ -105,18 +105,33 @@ def store_aligned_closes(spark: SparkSession, tables_dir: str,
 
 
 def quote_key_merge(spark: SparkSession, tables_dir: str, table: str | None = None,
-                    location: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
+                    location: str | None = None, partition_by: Sequence[str] = (),
+                    buckets: int | None = None) -> DataFrame:
     """Merge quote loads into a table keyed by (symbol, dt); a stored key is never replaced.
 
     Within the loads the earliest ``loaded_at`` of a key wins, so restatements
     never displace the first load. Rerunning with loads already applied appends
     nothing. With ``partition_by=["dt"]`` the table is stored by date and each
-    append compares only with the dates it brings.
+    append compares only with the dates it brings. With ``buckets`` it is stored in
+    as many buckets of the key, and appends leave the stored rows in place; a new
+    folder without partitions gets two for each core.
     """
     quotes = _quotes(spark, tables_dir)
+    if buckets is None:
+        buckets = 0 if location or partition_by else 2 * spark.sparkContext.defaultParallelism
     location = location or new_work_folder(spark, "quote_keyed")
     table = table or unique_table_name("quote_keyed", location)
-    create_table_if_absent(spark, table, quotes.schema, location, partition_by)
+    create_table_if_absent(spark, table, quotes.schema, location, partition_by, QUOTE_KEY, buckets)
     append_new_keys(spark, quotes, table, QUOTE_KEY, ["loaded_at"],
                     prune_by=partition_by[0] if partition_by else None)
     return spark.table(table).select(*quotes.columns)
+
+
+def yearly_return_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rank all tickers in each year by the return from their first to their last close.
+
+    Returns compare companies of any price level, where mean closes favour dear shares.
+    The first load of each (symbol, dt) counts, as in the keyed quote table.
+    """
+    loads = _quotes(spark, tables_dir).select(*QUOTE_KEY, "close", "loaded_at")
+    return ops.yearly_returns(keep_first(loads, QUOTE_KEY, ["loaded_at"]))

@@ -142,3 +142,17 @@ def stream_quote_key_merge(spark: SparkSession, tables_dir: str, output: str | N
                               ["symbol", "dt"], ["loaded_at"], f"{output}/checkpoint",
                               partition_by=partition_by)
     return spark.table(table).select(*sq.QUOTE_SCHEMA.fieldNames())
+
+
+def stream_monthly_bars(spark: SparkSession, tables_dir: str, output: str | None = None,
+                        table: str | None = None) -> DataFrame:
+    """Monthly price bars of every ticker, kept current as quotes arrive.
+
+    Only the first load of a (symbol, dt) counts, and late quotes change the bars of
+    their month. While the stream runs, :func:`tabquant.streaming.quotes.current_bars`
+    reads the bars so far.
+    """
+    output = output or new_work_folder(spark, "stream_monthly_bars")
+    table = table or unique_table_name("stream_monthly_quotes", output)
+    sq.keep_monthly_bars(_quote_stream(spark, tables_dir), table, output, f"{output}/checkpoint")
+    return sq.current_bars(spark, output)

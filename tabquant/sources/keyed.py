@@ -35,16 +35,22 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
 
 
 def create_table_if_absent(spark: SparkSession, table: str, schema: StructType,
-                           location: str, partition_by: Sequence[str] = ()) -> None:
+                           location: str, partition_by: Sequence[str] = (),
+                           bucket_by: Sequence[str] = (), buckets: int = 0) -> None:
     """``CREATE TABLE IF NOT EXISTS`` a Parquet table with ``schema`` at ``location``.
 
     ``partition_by`` names columns to partition the stored files by (for a
     keyed quote table, the date), so appends can prune what they compare with.
-    Partitions already stored at ``location`` become part of the table.
+    Partitions already stored at ``location`` become part of the table. With
+    ``bucket_by`` (the table's key) the files are stored in ``buckets`` buckets of
+    the key, and an append compares its keys with the stored ones without moving
+    those. A folder keeps the buckets that it was first written with.
     """
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     partitioning = (" PARTITIONED BY (" + ", ".join(f"`{c}`" for c in partition_by) + ")"
                     if partition_by else "")
+    if buckets:
+        partitioning += " CLUSTERED BY (" + ", ".join(f"`{c}`" for c in bucket_by) + f") INTO {buckets} BUCKETS"
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet{partitioning} "
               f"LOCATION '{location}'")
     if partition_by:
@@ -55,24 +61,46 @@ def create_table_if_absent(spark: SparkSession, table: str, schema: StructType,
         spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
 
 
-def append_new_keys(spark: SparkSession, rows: DataFrame, table: str,
-                    keys: Sequence[str], order: Sequence[str], prune_by: str | None = None) -> None:
-    """Append to ``table`` the first row of each key that the table does not hold yet.
+def bucket_count(spark: SparkSession, table: str) -> int:
+    """In how many buckets ``table`` is stored; 0 if in none."""
+    found = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Num Buckets'").first()
+    return int(found.data_type) if found else 0
 
-    ``rows`` must have the table's columns; they are matched by name and
-    inserted in the table's column order. Rows with a NULL key part are left
-    out, as a primary key admits none. The stored side contributes only its key
-    columns to the anti-join. With ``prune_by`` (a key column the table is
-    partitioned by), stored keys are first cut to the batch's values of that
-    column by a semi-join, which Spark can turn into partition pruning.
+
+def rows_with_new_keys(spark: SparkSession, rows: DataFrame, table: str,
+                       keys: Sequence[str], order: Sequence[str], prune_by: str | None = None) -> DataFrame:
+    """The first row of each key that ``table`` does not hold yet, with all columns of ``rows``.
+
+    Rows with a NULL key part are left out, as a primary key admits none. The
+    stored side contributes only its key columns to the anti-join. With
+    ``prune_by`` (a column that the table is partitioned by and that follows
+    from the key), stored keys are first cut to the batch's values of that column by a semi-join, which Spark
+    can turn into partition pruning.
     """
-    stored = spark.table(table).select(*keys)
+    stored = spark.table(table)
     if prune_by:
-        stored = stored.join(rows.select(prune_by).distinct(), prune_by, "left_semi").select(*keys)
+        stored = stored.join(rows.select(prune_by).distinct(), prune_by, "left_semi")
     complete = rows
     for k in keys:
         complete = complete.where(F.col(k).isNotNull())
-    fresh = keep_first(complete, keys, order).join(stored, list(keys), "left_anti")
+    first = keep_first(complete, keys, order)
+    if buckets := bucket_count(spark, table):
+        # the batch moves to the stored buckets; Spark would push an anti-join below that step and move the table
+        held = stored.select(*keys, F.lit(True).alias("_held"))
+        return first.repartition(buckets, *keys).join(held, list(keys), "left").where("_held IS NULL").drop("_held")
+    return first.join(stored.select(*keys), list(keys), "left_anti")
+
+
+def append_new_keys(spark: SparkSession, rows: DataFrame, table: str,
+                    keys: Sequence[str], order: Sequence[str], prune_by: str | None = None) -> None:
+    """Append to ``table`` the first row of each key that the table does not hold yet.
+
+    ``rows`` must have the table's columns; they are matched by name and
+    inserted in the table's column order (see :func:`rows_with_new_keys`).
+    """
+    fresh = rows_with_new_keys(spark, rows, table, keys, order, prune_by)
+    if prune_by:  # else every task writes a file into every partition
+        fresh = fresh.hint("rebalance", prune_by)
     fresh.select(*spark.table(table).columns).write.insertInto(table)
 
 

@@ -10,7 +10,7 @@ parsing is a single map-only projection that code generation compiles.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DateType, DecimalType, IntegerType, LongType, StringType,
                                StructField, StructType)
@@ -74,13 +74,23 @@ def whole_files(raw: DataFrame) -> DataFrame:
 def scan_quote_files(spark: SparkSession, path: str) -> DataFrame:
     """Read quote text files as ``(file_name, line_no, value)`` rows.
 
-    Each file is read whole (see :func:`lines_of_files`). Quote files are one
-    ticker's history each, small enough to be one record; a folder of many
-    files still spreads over tasks. When the files sit in ``file_name=<name>``
-    folders (as a partitioned write lays them out), that folder name is the
-    file's name; each such folder then holds one text file.
+    A large file is read in as many splits as any other: lines are counted per split,
+    and a line's number is its place in the split after the lines of the splits before.
+    Lines end at LF, so a trailing carriage return stays in ``value``. When the files
+    sit in ``file_name=<name>`` folders (as a partitioned write lays them out), that
+    folder name is the file's name; each such folder then holds one text file.
     """
-    return lines_of_files(whole_files(spark.read.text(path, wholetext=True)))
+    raw = spark.read.option("lineSep", "\n").text(path)
+    name = F.col("file_name") if "file_name" in raw.columns else F.col("_metadata.file_name")
+    split = ["_file", "_split"]
+    # the ids of a split's lines follow each other, as one task reads it from end to end
+    lines = raw.select(name.cast("string").alias("file_name"), "value", F.col("_metadata.file_path").alias("_file"),
+                       F.col("_metadata.file_block_start").alias("_split"), F.monotonically_increasing_id().alias("_id"))
+    before = Window.partitionBy("_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = lines.groupBy(*split).agg(F.min("_id").alias("_first"), F.count("*").alias("_n")).select(
+        *split, (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first") + 1).alias("_offset"))
+    return lines.join(offsets, split).select(
+        "file_name", (F.col("_id") + F.col("_offset")).cast("int").alias("line_no"), "value")
 
 
 def strip_cr(value: str | Column = "value") -> Column:

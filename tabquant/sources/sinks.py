@@ -28,10 +28,10 @@ def _check_replaceable(df: DataFrame, path: str) -> None:
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Store ``df`` as a Parquet folder, replacing an earlier output of the same columns."""
     _check_replaceable(df, path)
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    if partition_by:  # rebalanced, else every task writes a file into every partition
+        df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
 
 
 def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
@@ -76,13 +76,29 @@ def query_views(spark: SparkSession, sql: str, **frames: DataFrame) -> DataFrame
     return spark.sql(sql.format(**names))
 
 
+def _check_documents(spark: SparkSession, path: str, id_column: str) -> None:
+    """Refuse to replace a folder with files of another kind, or whose first line is no document with ``id_column``."""
+    try:
+        held = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    except AnalysisException:
+        return
+    names = held.select(F.substring_index("path", "/", -1).alias("name"), "length")
+    if names.where(~F.col("name").startswith("part-") | ~F.col("name").contains(".txt")).limit(1).count():
+        raise ValueError(f"{path} holds other files; not replacing it")
+    first = spark.read.text(path).select(F.get_json_object("value", f"$.{id_column}")).first()
+    if first is not None and first[0] is None:
+        raise ValueError(f"{path} holds other text; not replacing it")
+
+
 def write_documents(rows: DataFrame, path: str, id_column: str) -> DataFrame:
     """Store each row as one flat JSON document per line and read the documents back.
 
     NULL columns are left out of a document, empty strings are kept, and numbers
     stay JSON numbers. Returns ``(id_column, document)`` read from the stored
-    JSON Lines folder.
+    JSON Lines folder. A folder is replaced only if it is absent, empty or holds
+    documents with this id.
     """
+    _check_documents(rows.sparkSession, path, id_column)
     documents = rows.select(F.to_json(F.struct(*[F.col(c) for c in rows.columns]))
                             .alias("value"))
     documents.write.mode("overwrite").text(path)

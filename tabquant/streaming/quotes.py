@@ -15,7 +15,9 @@ Drained results equal the batch jobs over the same rows:
 * yearly means and maxima: streaming aggregations whose full current table is
   rewritten after each micro-batch (one state row per year or symbol);
 * keyed merge: each micro-batch is reduced to the first load per key and only
-  keys the table lacks are appended, so replaying a batch changes nothing.
+  keys the table lacks are appended, so replaying a batch changes nothing;
+* monthly bars: the same keyed table, from which each micro-batch works out anew
+  only the bars that its rows touch, however late they are.
 """
 
 from __future__ import annotations
@@ -34,6 +36,9 @@ from tabquant.operators import quotes as ops
 from tabquant.sources import quote_files as qf
 from tabquant.sources.keyed import append_new_keys, create_table_if_absent
 
+#: What Spark sets where nobody chose a number.
+DEFAULT_SHUFFLE_PARTITIONS = "200"
+
 # Daily bars as landed.
 QUOTE_SCHEMA = StructType([
     StructField("symbol", StringType()), StructField("dt", DateType()),
@@ -47,6 +52,13 @@ QUOTE_SCHEMA = StructType([
 ALIGNED_SCHEMA = StructType([StructField("dt", DateType())] + [
     StructField(f"close_{i}", DoubleType()) for i in (1, 2, 3)])
 
+# Monthly bars and the micro-batch that wrote them.
+BAR_SCHEMA = StructType([
+    StructField("symbol", StringType()), StructField("month", DateType()), StructField("n_days", LongType()),
+    StructField("open", DoubleType()), StructField("high", DoubleType()), StructField("low", DoubleType()),
+    StructField("close", DoubleType()), StructField("volume", LongType()), StructField("batch", LongType()),
+])
+
 
 def read_stream(spark: SparkSession, folder: str, schema: StructType, pattern: str = "*.parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
@@ -74,20 +86,19 @@ def _finish(query: StreamingQuery, wait: bool) -> StreamingQuery:
 
 @contextmanager
 def state_partitions(spark: SparkSession, partitions: int | None = None):
-    """Start stateful queries with ``partitions`` state partitions (default: at most 2 per core).
+    """Start stateful queries with ``partitions`` state partitions.
 
-    Every micro-batch visits every state partition, so more partitions than
-    about twice the cores only add per-batch work; a query keeps the count it
-    first started with (it is stored in the checkpoint), so this matters only
-    for a new query. On a large cluster the session's own setting is usually
-    below the cap and is kept.
+    A query keeps the count that it first started with, as its checkpoint holds it.
+    Without ``partitions``, the session's number of shuffle partitions holds if it was
+    chosen for the cluster. Spark's default says nothing about the cluster, and as every
+    micro-batch visits every state partition, two per core take its place.
     """
     key = "spark.sql.shuffle.partitions"
     current = spark.conf.get(key)
-    target = partitions or min(int(current), 2 * spark.sparkContext.defaultParallelism)
-    spark.conf.set(key, str(target))
+    chosen = int(current) if current != DEFAULT_SHUFFLE_PARTITIONS else 2 * spark.sparkContext.defaultParallelism
+    spark.conf.set(key, str(partitions or chosen))
     try:
-        yield target
+        yield partitions or chosen
     finally:
         spark.conf.set(key, current)
 
@@ -155,6 +166,43 @@ def merge_into_keyed_table(stream: DataFrame, table: str, location: str, keys: S
     return _finish(writer.start(), wait)
 
 
+def keep_monthly_bars(stream: DataFrame, table: str, output: str, checkpoint: str, wait: bool = True,
+                      trigger: dict | None = None) -> StreamingQuery:
+    """Keep each symbol's monthly bars current under ``<output>/bars`` as quotes arrive.
+
+    The first load of every (symbol, dt) goes into ``table``, stored by month under
+    ``<output>/quotes``. A micro-batch then reads the months that it touches and writes
+    new bars for its symbols in them, as the version named after the batch; earlier
+    versions stay until :func:`current_bars` passes them over, so readers always find a
+    whole table. A batch replayed after a stop finds its quotes stored and writes the
+    same version again. No watermark is needed and no row comes too late.
+    """
+    spark = stream.sparkSession
+    dated = stream.withColumn("month", F.trunc("dt", "month"))
+    create_table_if_absent(spark, table, dated.schema, f"{output}/quotes", ["month"])
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        batch = batch.persist()
+        append_new_keys(session, batch, table, ["symbol", "dt"], ["loaded_at"], prune_by="month")
+        touched = batch.select("symbol", "month").distinct()
+        quotes = session.table(table).join(touched, ["symbol", "month"], "left_semi")
+        ops.monthly_bars(quotes).write.mode("overwrite").parquet(f"{output}/bars/batch={batch_id}")
+        batch.unpersist()
+
+    writer = (dated.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+              .trigger(**(trigger or {"availableNow": True})))
+    return _finish(writer.start(), wait)
+
+
+def current_bars(spark: SparkSession, output: str) -> DataFrame:
+    """The latest version of every bar that :func:`keep_monthly_bars` has written under ``output``."""
+    bars = spark.read.schema(BAR_SCHEMA).parquet(f"{output}/bars")
+    names = BAR_SCHEMA.fieldNames()[2:-1]
+    latest = bars.groupBy("symbol", "month").agg(F.max_by(F.struct(*names), "batch").alias("bar"))
+    return latest.select("symbol", "month", "bar.*")
+
+
 def large_moves(quotes: DataFrame, threshold: float = 2.0) -> DataFrame:
     """Quotes moving more than ``threshold`` from open to close, as they arrive."""
     return ops.large_moves(quotes, threshold)

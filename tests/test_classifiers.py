@@ -141,3 +141,15 @@ def test_forest_shape_and_hard_vote_is_tree_majority(spark, sf001):
     for r in rows:
         count = sum(int(r[f"tree_{i}"]) for i in range(5))
         assert r["votes"] == count and r["prediction"] == float(count >= 3)
+
+
+def test_models_are_compared_on_the_same_rows(spark, sf001):
+    rows = {r.model: r for r in admissions.admission_model_comparison(spark, sf001).collect()}
+    assert set(rows) == {"naive_bayes", "random_forest", "logistic"}
+    assert len({(r.test_rows, r.tp + r.fn) for r in rows.values()}) == 1
+    for r in rows.values():
+        assert r.tp + r.fp + r.tn + r.fn == r.test_rows and r.accuracy == (r.tp + r.tn) / r.test_rows
+        assert r.auc_roc == pytest.approx((r.tp / (r.tp + r.fn) + r.tn / (r.tn + r.fp)) / 2)
+        assert r.rank_no == 1 + sum(o.accuracy > r.accuracy for o in rows.values())
+    alone = admissions.naive_bayes_split_evaluation(spark, sf001).first()
+    assert all(rows["naive_bayes"][c] == alone[c] for c in ["test_rows", "tp", "fp", "tn", "fn"])

@@ -11,7 +11,7 @@ from tabquant.plans import gdp, loans, check_sql
 from tests.oracle import assert_same, duck
 
 LOAN_JOBS = ["select_loan_positions", "mean_population_by_loan_type", "means_by_ethnicity",
-             "loan_column_moments", "loan_zscores", "loan_summaries"]
+             "loan_column_moments", "loan_zscores", "loan_summaries", "loan_denial_rates"]
 GDP_JOBS = ["gdp_moments", "gdp_zscores", "gdp_time_index", "gdp_series_long",
             "gdp_series_scaled", "gdp_series_report"]
 
@@ -100,3 +100,21 @@ def test_positions_equal_row_number(spark, run_bits):
     assert got == want
     whole = sorted(r["position"] for r in series.positions(df, "k", run_bits=run_bits).collect())
     assert whole == list(range(1, 501))
+
+
+def test_denial_ratios_average_to_one_within_a_loan_type(spark, sf001):
+    sums = {}
+    for r in loans.loan_denial_rates(spark, sf001).where("rate_ratio IS NOT NULL").collect():
+        weighted, n = sums.get(r.loan_type, (0.0, 0))
+        sums[r.loan_type] = weighted + r.rate_ratio * r.n_decided, n + r.n_decided
+    assert sums and all(weighted / n == pytest.approx(1) for weighted, n in sums.values())
+
+
+def test_denial_rates_count_copies_once_and_merge_spellings(spark, scratch):
+    denied, made = "Application denied by financial institution", " LOAN originated"
+    rows = [(1, denied, "FHA", "a"), (1, denied, "FHA", "a"), (2, made, "fha ", "A"), (3, made, "FHA", "b"),
+            (4, "Withdrawn", "FHA", "b"), (5, denied, "FHA", None), (6, denied, " ", "a"), (7, made, "VA", "a")]
+    spark.createDataFrame(rows, "record_id long, action_taken_name string, loan_type_name string, "
+                          "applicant_ethnicity_name string").write.parquet(f"{scratch}/denials/loan_records.parquet")
+    got = {tuple(r)[:4]: (r.denial_rate, r.rate_ratio) for r in loans.loan_denial_rates(spark, f"{scratch}/denials").collect()}
+    assert got == {("fha", "a", 2, 1): (0.5, pytest.approx(1.5)), ("fha", "b", 1, 0): (0, 0), ("va", "a", 1, 0): (0, None)}

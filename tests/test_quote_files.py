@@ -14,7 +14,7 @@ from tests.oracle import assert_same, duck
 
 SQL_CHECKED = ["parse_quote_lines", "quote_line_rejects", "drop_header_lines",
                "drop_header_by_first_field", "split_quote_fields", "quote_table_append",
-               "largest_move_by_symbol", "stock_comparison"]
+               "largest_move_by_symbol", "stock_comparison", "quote_load_report"]
 
 
 @pytest.fixture(scope="module")
@@ -113,3 +113,43 @@ def test_scan_names_files_by_their_folder(spark, scratch):
     got = sorted(tuple(r) for r in qf.scan_quote_files(spark, folder).collect())
     assert got == [("wxyz2.us.txt", 1, "Date,Open"), ("wxyz2.us.txt", 2, "2019-01-02,1\r"),
                    ("wxyz2.us.txt", 3, "")]
+
+
+def test_load_report_accounts_for_every_line(spark, scratch):
+    header, quote = "Date,Open,High,Low,Close,Volume,OpenInt", "2019-05-0{},1,2,1,{},10,0"
+    files = {"ab1.us.txt": [header, quote.format(1, 1), quote.format(1, 2), "", "x", quote.format(2, 1)],
+             "ab1.de.txt": [quote.format(1, 9), quote.format(1, 8), header, quote.format(3, 1)],  # no header: a quote is lost
+             "cd2.us.txt": [quote.format(1, 1)]}
+    tables, output = f"{scratch}/load_report_tables", f"{scratch}/load_report"
+    spark.createDataFrame([(f, i, v) for f, lines in files.items() for i, v in enumerate(lines, 1)],
+                          qf.LINE_SCHEMA).write.parquet(f"{tables}/quote_lines.parquet")
+    counts = ["n_lines", "n_ignored", "n_rejected", "n_duplicates", "n_loaded"]
+    load = lambda: {r.file_name: tuple(r[c] for c in counts)
+                    for r in jobs.quote_load_report(spark, tables, table="load_report", output=output).collect()}
+    assert load() == {"ab1.us.txt": (6, 2, 1, 2, 1), "ab1.de.txt": (4, 2, 0, 0, 2), "cd2.us.txt": (1, 1, 0, 0, 0)}
+    stored = sorted((str(r.dt), int(r.close), r.pct_change) for r in spark.table("load_report").collect())
+    assert stored == [("2019-05-01", 8, None), ("2019-05-02", 1, None), ("2019-05-03", 1, None)]
+    again = load()
+    assert all(r[4] == 0 and sum(r[1:]) == r[0] for r in again.values()) and spark.table("load_report").count() == 3
+    assert [r.reason for r in spark.read.parquet(f"{output}/quarantine").collect()] == ["field_count"]
+
+
+def test_split_files_are_numbered_as_whole_ones(spark, tmp_path):
+    files = {"long.us.txt": [f"line {i}" + "x" * (i % 90) + ("\r" if i % 3 else "") for i in range(400)],
+             "ends.us.txt": ["", "a", "", "b", ""], "one.us.txt": ["é" * 300]}
+    for name, lines in files.items():
+        (tmp_path / name).write_bytes(("\n".join(lines) + ("\n" if name != "one.us.txt" else "")).encode())
+    keys = ["spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"]
+    before = [spark.conf.get(k) for k in keys]
+    try:
+        for k, v in zip(keys, ["700", "1"]):
+            spark.conf.set(k, v)
+        lines = qf.scan_quote_files(spark, str(tmp_path))
+        assert lines.select(F.spark_partition_id()).distinct().count() > 1 or lines.rdd.getNumPartitions() > 1
+        found = {}
+        for r in lines.orderBy("file_name", "line_no").collect():
+            found.setdefault(r.file_name, []).append((r.line_no, r.value))
+    finally:
+        for k, v in zip(keys, before):
+            spark.conf.set(k, v)
+    assert found == {name: list(enumerate(lines, 1)) for name, lines in files.items()}

@@ -17,7 +17,7 @@ SQL_CHECKED = [
     "large_moves", "percent_change", "max_change_per_symbol", "rows_at_max_change",
     "top_twenty_moves", "align_closes", "yearly_average_closes", "yearly_greatest_average",
     "yearly_best_symbol", "yearly_average_by_symbol", "store_aligned_closes", "quote_key_merge",
-    "quote_restatements",
+    "quote_restatements", "yearly_return_ranking",
 ]
 
 
@@ -133,3 +133,22 @@ def test_restatements_first_and_latest(spark):
     q = spark.createDataFrame(rows, "symbol string, dt date, close double, loaded_at timestamp")
     got = [tuple(r) for r in ops.restatements(q).collect()]
     assert got == [("A", d, 11.0, 12.0, 3, 7.0)]
+
+
+def test_a_price_too_large_for_exact_decimals_still_counts(spark):
+    d = dt.date(2020, 1, 2)
+    q = _quotes(spark, [("A", d, 1e15, 1.0), ("B", d, 1e15, 1e15), ("C", d, None, 1e15)])
+    assert [r["symbol"] for r in ops.large_moves(q).collect()] == ["A"]
+
+
+def test_yearly_returns_share_ranks_and_round_away_from_zero(spark):
+    day = lambda n: dt.date(2020, 1, n)
+    q = _quotes(spark, [("UP", day(1), None, 3.0), ("UP", day(5), None, 4.0), ("UP", day(9), None, None),
+                        ("UP2", day(2), None, 6.0), ("UP2", day(3), None, 8.0), ("ONE", day(4), None, 5.0),
+                        ("DOWN", day(1), None, 32.0), ("DOWN", day(2), None, 31.9999984), ("ZERO", day(1), None, 0.0),
+                        ("ZERO", day(2), None, 1.0), ("NONE", day(1), None, None)])
+    got = {r.symbol: (r.return_pct, r.rank_no) for r in ops.yearly_returns(q).collect()}
+    third = Decimal("33.33333")
+    assert got == {"UP": (third, 1), "UP2": (third, 1), "ONE": (0, 3), "DOWN": (0, 3), "ZERO": (None, None)}
+    half = _quotes(spark, [("A", day(1), None, 200.0), ("A", day(2), None, 199.99999)])
+    assert ops.yearly_returns(half).first().return_pct == Decimal("-0.00001")  # exactly -0.000005

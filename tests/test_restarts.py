@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tabquant.operators.metrics import area_under_roc, binned_area_under_roc, threshold_table
 from tabquant.plans import quotes, streams
-from tabquant.sources.keyed import create_table_if_absent, load_delimited, unique_table_name
+from tabquant.sources.keyed import create_table_if_absent, load_delimited, rows_with_new_keys, unique_table_name
 from tabquant.sources.tables import read_table
 
 
@@ -62,3 +62,20 @@ def test_binned_area_keeps_heavy_neighbours_apart(spark):
     scored = light.unionByName(heavy(0.50001, 1.0)).unionByName(heavy(0.50002, 0.0)).withColumn("model", F.lit("m"))
     exact, binned = area_under_roc(threshold_table(scored)).first(), binned_area_under_roc(scored).first()
     assert binned[1] == pytest.approx(exact[1], abs=0.01)
+
+
+def test_append_to_buckets_leaves_stored_keys_in_place(spark, sf0001, scratch):
+    folder, table = f"{scratch}/buckets", "quote_buckets"
+    merge = lambda: quotes.quote_key_merge(spark, sf0001, table=table, location=folder, buckets=4)
+    first = _rows(merge())
+    every = read_table(spark, sf0001, "daily_quotes")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = rows_with_new_keys(spark, every, table, ["symbol", "dt"], ["loaded_at"])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    stored = plan[plan.index("daily_quotes.parquet"):]  # the batch's side ends with its scan
+    assert "Bucketed: true" in stored and "Exchange" not in stored, plan
+    spark.sql(f"DROP TABLE {table}")  # an external table: a new session finds its files in buckets
+    assert _rows(merge()) == first

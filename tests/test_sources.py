@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
@@ -169,3 +170,15 @@ def test_load_delimited_by_position_with_missing_last_column(spark, scratch):
     import datetime as dt
     assert got == [(dt.date(2019, 1, 2), Decimal("1.50000"), Decimal("2.00000"), None),
                    (dt.date(2019, 1, 3), Decimal("2.00000"), Decimal("2.50000"), None)]
+
+
+def test_documents_replace_only_documents(spark, scratch):
+    df = spark.createDataFrame([(1, "a")], "record_id bigint, name string")
+    sinks.write_documents(df, f"{scratch}/own_docs", "record_id")
+    assert sinks.write_documents(df.union(df), f"{scratch}/own_docs", "record_id").count() == 2
+    df.write.parquet(f"{scratch}/foreign_parquet")
+    df.select("name").write.text(f"{scratch}/foreign_text")
+    for folder in ("foreign_parquet", "foreign_text"):
+        with pytest.raises(ValueError):
+            sinks.write_documents(df, f"{scratch}/{folder}", "record_id")
+    assert spark.read.parquet(f"{scratch}/foreign_parquet").count() == 1

@@ -18,7 +18,7 @@ from tests.oracle import assert_same, duck, normalise
 
 STREAM_JOBS = ["stream_large_moves", "stream_align_closes", "stream_yearly_average",
                "stream_yearly_best_symbol", "stream_max_change", "stream_parse_quote_files",
-               "stream_quote_key_merge"]
+               "stream_quote_key_merge", "stream_monthly_bars"]
 
 
 @pytest.mark.parametrize("name", STREAM_JOBS)
@@ -154,3 +154,39 @@ def test_empty_stream_leaves_empty_tables(spark, scratch):
     sq.rewrite_each_batch(sq.max_change(stream), f"{out}/maxima", f"{out}/ck_max")
     maxima = spark.read.parquet(f"{out}/maxima")
     assert maxima.count() == 0 and maxima.columns == ["symbol", "max_pct_change"]
+
+
+@pytest.mark.parametrize("parts, per_batch", [(1, 1), (6, 1), (6, 4)])
+def test_monthly_bars_do_not_depend_on_the_cut(spark, sf001, scratch, parts, per_batch):
+    landing, out = f"{scratch}/landing_bars_{parts}_{per_batch}", f"{scratch}/bars_{parts}_{per_batch}"
+    _land_in_load_order(spark, sf001, landing, parts)
+    stream = sq.read_stream(spark, landing, sq.QUOTE_SCHEMA, max_files_per_trigger=per_batch)
+    sq.keep_monthly_bars(stream, f"bars_{parts}_{per_batch}", out, f"{out}/checkpoint")
+    assert_same(sq.current_bars(spark, out), duck(sf001), check_sql()["stream_monthly_bars"])
+
+
+def test_monthly_bars_survive_a_stop_between_quotes_and_bars(spark, scratch, monkeypatch):
+    landing, out = f"{scratch}/landing_stopped_bars", f"{scratch}/stopped_bars"
+
+    def land(*rows):
+        spark.sql("SELECT * FROM VALUES " + ", ".join(rows) + " AS t(symbol, dt, open, high, low, close, volume, loaded_at)") \
+            .selectExpr("symbol", "date(dt) dt", "double(open) open", "double(high) high", "double(low) low",
+                        "double(close) close", "bigint(volume) volume", "0L open_int", "'f' file_name",
+                        "timestamp(loaded_at) loaded_at").coalesce(1).write.mode("append").parquet(landing)
+
+    def drain():
+        stream = sq.read_stream(spark, landing, sq.QUOTE_SCHEMA, max_files_per_trigger=1)
+        sq.keep_monthly_bars(stream, "stopped_bars", out, f"{out}/checkpoint")
+        return sorted(tuple(r)[2:] for r in sq.current_bars(spark, out).collect())
+
+    land("('A', '2020-01-03', 3, 4, 2, 3.5, 10, '2020-01-04')", "('A', '2020-01-02', NULL, 5, 0, 1, 1, '2020-01-04')")
+    assert drain() == [(2, 3.0, 5.0, 0.0, 3.5, 11)]
+    # a late date, a restatement that doesn't count and a date without prices
+    land("('A', '2020-01-01', 9, 1, 1, 1, NULL, '2021-01-01')", "('A', '2020-01-03', 8, 99, 0, 8, 99, '2021-01-01')",
+         "('A', '2020-01-31', NULL, NULL, NULL, NULL, NULL, '2021-01-01')")
+    with monkeypatch.context() as patch:
+        patch.setattr(ops, "monthly_bars", lambda quotes: 1 / 0)
+        with pytest.raises(Exception):
+            drain()
+    assert [tuple(r)[2:] for r in sq.current_bars(spark, out).collect()] == [(2, 3.0, 5.0, 0.0, 3.5, 11)]
+    assert drain() == [(4, 9.0, 5.0, 0.0, 3.5, 11)]
