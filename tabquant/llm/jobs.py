@@ -48,9 +48,10 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     bare = lambda text, drop: F.sha2(F.regexp_replace(text, drop, ""), 256)
     texts = pages.select(url_filter.host_of(F.col("url")).alias("host"),
                          bare(article, r"<[^>]*>|&#?\w+;|\s+").alias("body"))
-    labelled = (read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labelled = (read_table(spark, tables_dir, "documents")
+                .select("doc_id", bare(F.col("text"), r"[<>&\"'\s]+").alias("body"))
                 .join(read_table(spark, tables_dir, "labels").select("doc_id", "quality"), "doc_id")
-                .groupBy(bare(F.col("text"), r"[<>&\"'\s]+").alias("body"))
+                .groupBy("body")
                 .agg((F.avg("quality") >= 0.5).alias("good")))
     outcomes = texts.join(labelled, "body").select("host", "good")
     return url_filter.filter_urls(pages, outcomes, URL_RULES)
@@ -88,7 +89,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document by a model of passages learnt from the quality labels."""
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    model = attention_quality.fit(documents.where(~_set_aside(4)).join(labels, "doc_id"))
+    model = attention_quality.fit(documents.where(~_set_aside(4)), labels)
     return attention_quality.score(documents, model).select(
         "doc_id", _set_aside(4).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
