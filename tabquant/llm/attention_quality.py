@@ -121,23 +121,29 @@ def train(x: np.ndarray, sizes: np.ndarray, labels: np.ndarray, width: int = 16,
     return p
 
 
-def fit(labelled: DataFrame, most: int = 6000, longest: int = 64) -> dict[str, np.ndarray]:
-    """Train on ``text`` and ``label`` of at most ``most`` documents, drawn by a hash of ``doc_id``.
-
-    Of a training document, at most ``longest`` passages evenly spread over all of it
-    are learnt from, which bounds what the driver gets; scoring takes all passages.
-    Rows with a null label are ignored.
+def fit(documents: DataFrame, labels: DataFrame, most: int = 6000, longest: int = 64) -> dict[str, np.ndarray]:
+    """Train on the texts of at most ``most`` labelled documents, drawn by a hash of ``doc_id``.
+
+    ``labels`` has ``doc_id`` and ``label``; null labels are ignored. The documents are
+    drawn by their ids alone, and only theirs of all texts are then looked at, each
+    where it is read. Of a training document, at most ``longest`` passages evenly spread
+    over all of it are learnt from, which bounds what the driver gets; scoring takes all
+    passages.
     """
-    drawn = labelled.where("label IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    place = F.xxhash64("doc_id")
+    drawn = documents.select("doc_id").join(labels.where("label IS NOT NULL"), "doc_id").select(
+        "doc_id", F.col("label").cast("int").alias("label"), place.alias("place")).orderBy("place", "doc_id").limit(most)
 
     def make():
         def bag(texts, rows):
             bags = [passage_features([t])[0] for t in texts]
-            return {"label": rows["label"], "passages": [
+            return {"place": rows["place"], "label": rows["label"], "passages": [
                 b[np.unique(np.linspace(0, len(b) - 1, longest).astype(int))].ravel().tolist() for b in bags]}
         return bag
 
-    rows = map_texts(drawn.select("text", F.col("label").cast("int")), make, "label int, passages array<float>").toArrow()
+    texts = documents.select("doc_id", "text").join(F.broadcast(drawn.dropDuplicates(["doc_id"])), "doc_id")
+    rows = map_texts(texts.select("text", "label", "place"), make, "place long, label int, passages array<float>") \
+        .toArrow().sort_by("place")
     bags = [np.array(b, np.float32).reshape(-1, FEATURES) for b in rows["passages"].to_pylist()]
     x = np.vstack(bags) if bags else np.zeros((0, FEATURES), np.float32)
     return train(x, np.array([len(b) for b in bags], int), rows["label"].to_numpy().astype(float))

@@ -19,7 +19,7 @@ def test_held_out_accuracy(spark, sf001):
     documents = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{sf001}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
     aside = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
-    found = score(documents, fit(documents.where(~aside).join(labels, "doc_id")))
+    found = score(documents, fit(documents.where(~aside), labels))
     rows = found.where(aside).join(labels, "doc_id").where("label IS NOT NULL").collect()
     good, poor = ([r.score for r in rows if r.label == label] for label in (1, 0))
     better = np.mean([a > b for a in good for b in poor])
@@ -27,8 +27,8 @@ def test_held_out_accuracy(spark, sf001):
 
 
 def test_odd_tables(spark):
-    none = spark.createDataFrame([], "doc_id long, text string, label int")
+    none = spark.createDataFrame([], "doc_id long, text string"), spark.createDataFrame([], "doc_id long, label int")
     texts = spark.createDataFrame([(1, None), (1, None), (None, ""), (2, "a " * 400_000)], "doc_id long, text string")
-    found = [r.score for r in score(texts, fit(none)).collect()]
+    found = [r.score for r in score(texts, fit(*none)).collect()]
     assert len(found) == 4 and all(0 <= s <= 1 for s in found)
-    assert score(texts.limit(0), fit(none)).count() == 0
+    assert score(texts.limit(0), fit(*none)).count() == 0
