@@ -29,7 +29,7 @@ def _matching(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that are more likely poor than good."""
     labels = read_table(spark, sf_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    model = attention_quality.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = attention_quality.fit(docs, labels)
     scores = attention_quality.score(docs.select(_key(docs).alias("doc_id"), "text"), model)
     return _matching(docs, stored(scores.where("score < 0.5"), "poor-documents"), "left_anti").select("row.*")
 
