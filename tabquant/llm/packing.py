@@ -31,13 +31,16 @@ from tabquant.llm.words import stored
 #: How texts are split before byte pairs are merged.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Texts that are one token of their own wherever they stand.
+SPECIAL = {"<|endoftext|>": 50256}
+
 
 @lru_cache(1)
 def byte_pair_encoder(path: str) -> tiktoken.Encoding:
     """The encoder of a rank file: a base64 token and its id per line."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
 def token_pieces(documents: DataFrame, ranks: str | None = None, capacity: int = 1024,
@@ -52,7 +55,11 @@ def token_pieces(documents: DataFrame, ranks: str | None = None, capacity: int =
     path = ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
     def make():
-        encode, seen, part = byte_pair_encoder(path).encode_ordinary, Counter(), TaskContext.get().partitionId()
+        encoder, seen, part = byte_pair_encoder(path), Counter(), TaskContext.get().partitionId()
+
+        def encode(text):
+            special = any(s in text for s in SPECIAL)
+            return encoder.encode(text, allowed_special="all") if special else encoder.encode_ordinary(text)
 
         def cut(texts, rows):
             made = defaultdict(list)

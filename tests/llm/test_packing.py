@@ -18,7 +18,8 @@ FOLDER = os.environ.get("TOKENIZER_DIR")
 @pytest.mark.skipif(not FOLDER, reason="TOKENIZER_DIR names no folder of tokenizers")
 def test_pieces_and_sequences(spark, sf0001):
     documents = spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text")
-    odd = spark.createDataFrame([(-1, None), (-2, ""), (-3, " \n\n  it's 12 é\t x  ")], documents.schema)
+    odd = spark.createDataFrame([(-1, None), (-2, ""), (-3, " \n\n  it's 12 é\t x  "),
+                                 (-4, "an <|endoftext|> <|endoftext|>inside<|endoftext|")], documents.schema)
     documents = documents.unionByName(odd)
     found = pack(stored(token_pieces(documents), "pieces")).collect()
     tokenizer = Tokenizer.from_file(f"{FOLDER}/byte_bpe_50k.json")
