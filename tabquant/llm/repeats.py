@@ -3,11 +3,12 @@
 The longest previous factor of a place in a text is the longest string there
 that also starts earlier in the corpus; where it reaches ``length`` bytes, the
 passage is a later copy. Only suffixes that can reach that length are put in
-order, and only by their first ``length`` bytes, under a 64-bit name:
+order, and only by their first ``length`` bytes, under a 64-bit name beside the 64 bits of their anchor:
 
 1. Every string of ``length`` bytes has an anchor, the smallest hash of the
    shorter strings inside it, so equal strings have equal anchors. Places that
-   share an anchor form a run, named with all bytes around it.
+   share an anchor form a run, named with all bytes around it. Anchors are counted
+   first, by themselves; most occur once, and their runs never leave the task.
 2. Runs equal in all their bytes are copies as a whole; one of them stands for all.
 3. Runs that share only the anchor are compared place by place: the places of
    one name are a stretch of the suffix order, and the earliest has no previous factor.
@@ -22,14 +23,21 @@ from collections import defaultdict
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabquant.llm.batches import map_texts
-from tabquant.llm.words import stored
+from tabquant.llm.words import discard, stored
+from tabquant.session import new_work_folder
 
 _BASE = 0x9E3779B97F4A7C15
+#: Size of the filter of repeated anchors: 32 MB.
+FILTER_BITS = 1 << 28
+#: Mixes a run's place into the key of its document; small enough for a place of 31 bits not to overflow.
+RUN_FACTOR = 0x9E3779B1
 _BYTES = np.random.default_rng(20).integers(0, 1 << 64, 256, np.uint64)
 
 
@@ -110,61 +118,108 @@ def anchored_runs(texts: list[str], length: int, gram: int) -> dict[str, np.ndar
             "context": names.at(start, start + count + length - 1).view(np.int64)}
 
 
+def _filter_of(names: DataFrame, name: str) -> Broadcast:
+    """A filter of :data:`FILTER_BITS` that lets all 64-bit ``names`` pass, and few others.
+
+    It is as large for any corpus. It spares shuffling most rows with other names; what
+    slips through, more as a corpus grows, is left out by a join.
+    """
+    bit = F.pmod(name, F.lit(FILTER_BITS)) + 1  # bitmap functions count from 1
+    parts = names.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect()
+    passing = np.zeros(FILTER_BITS // 8, np.uint8)
+    for part, bits in parts:
+        passing[(part - 1) * len(bits):part * len(bits)] = np.frombuffer(bits, np.uint8)
+    return names.sparkSession.sparkContext.broadcast(passing)
+
+
+def _passes(passing: Broadcast, names: np.ndarray) -> np.ndarray:
+    bit = names % FILTER_BITS
+    return passing.value[bit >> 3] >> (bit & 7) & 1 > 0
+
+
+def repeated_anchors(texts: DataFrame, length: int, gram: int, work: str) -> DataFrame:
+    """The anchors of more than one run, stored in the folder ``work``."""
+    def find():
+        def anchors(texts, rows):
+            found, n = np.unique(anchored_runs(texts, length, gram)["anchor"], return_counts=True)
+            return {"anchor": found, "n": n}
+        return anchors
+
+    found = map_texts(texts.select("text"), find, "anchor long, n long")
+    return stored(found.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1").select("anchor"), "shared-anchors", work)
+
+
 def later_copies(keyed: DataFrame, length: int, gram: int, keep_first: bool) -> DataFrame:
     """``doc`` and ``places``: where strings of ``length`` bytes start that occur elsewhere.
 
     ``keyed`` has ``doc`` (a key of the row), ``doc_id`` and ``text``. With
     ``keep_first``, the earliest place of each string, by ``doc_id``, is left out.
     """
+    work = new_work_folder(keyed.sparkSession, "repeats")
+    shared = repeated_anchors(keyed, length, gram, work)
+    passing = _filter_of(shared, "anchor")
+
     def find():
         def runs(texts, rows):
             found = anchored_runs(texts, length, gram)
+            may = _passes(passing, found["anchor"])
+            found = {name: values[may] for name, values in found.items()}
             text = found.pop("text")
             return found | {"doc": np.array(rows["doc"], np.int64)[text],
                             "doc_id": [rows["doc_id"][t] for t in text.tolist()]}
         return runs
 
-    runs = stored(map_texts(keyed, find, "doc_id long, doc long, start int, count int, anchor long, context long"),
-                  "passage-runs")
+    runs = map_texts(keyed, find, "doc_id long, doc long, start int, count int, anchor long, context long")
+    runs = stored(runs.join(shared, "anchor", "left_semi"), "shared-runs", work)
+    passing.destroy()  # nothing reads it again
     place = F.struct("doc_id", "doc", "start")
-    # counts are stored before they are joined, so that joins can split a frequent anchor
-    shared = stored(runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "shared-anchors")
-    runs = stored(runs.join(shared, "anchor", "left_semi"), "shared-runs")
     contexts = stored(runs.groupBy("anchor", "context").agg(
-        F.min(F.struct("doc_id", "doc", "start", "count")).alias("first"), F.count("*").alias("n")), "run-contexts")
-    copied = contexts.where("n > 1").select("context", F.struct("first.doc_id", "first.doc", "first.start").alias("first"))
-    whole = runs.join(copied, "context")
+        F.min(F.struct("doc_id", "doc", "start", "count")).alias("first"), F.count("*").alias("n")), "run-contexts", work)
+    copied = contexts.where("n > 1").select("anchor", "context", F.struct("first.doc_id", "first.doc", "first.start").alias("first"))
+    whole = runs.join(copied, ["anchor", "context"])
     if keep_first:
         whole = whole.where(~place.eqNullSafe(F.col("first")))
     differing = stored(contexts.groupBy("anchor").agg(F.count("*").alias("k")).where("k > 1").select("anchor"),
-                       "differing-anchors")
-    asked = (contexts.join(differing, "anchor", "left_semi").groupBy("first.doc")
-             .agg(F.collect_list(F.struct("first.start", "first.count")).alias("runs")))
+                       "differing-anchors", work)
+    # texts stay where they are read: the runs to compare are found there again, by a filter
+    compared = _filter_of(contexts.join(differing, "anchor", "left_semi").select(
+        F.col("first.doc").bitwiseXOR(F.col("first.start").cast("long") * RUN_FACTOR).alias("run")), "run")
 
     def spell():
         def names(texts, rows):
             data, sizes = _joined(texts)
-            begin = np.cumsum(sizes) - sizes
-            spans = [(t, r["start"], r["count"]) for t, runs in enumerate(rows["runs"]) for r in runs]
-            text, start, count = np.array(spans, np.int64).reshape(-1, 3).T
+            found, doc = anchored_runs(texts, length, gram), np.array(rows["doc"], np.int64)
+            # a run that slips through is a copy of one that is compared, or unlike all others; neither changes the result
+            may = _passes(compared, doc[found["text"]] ^ (found["start"] * RUN_FACTOR))
+            text, start, count, anchor = (found[n][may] for n in ("text", "start", "count", "anchor"))
             within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
             start, text = np.repeat(start, count) + within, np.repeat(text, count)
-            at = start + begin[text]
-            return {"name": _Names(data).at(at, at + length).view(np.int64), "start": start,
-                    "doc": np.array(rows["doc"], np.int64)[text], "doc_id": [rows["doc_id"][t] for t in text.tolist()]}
+            at = start + (np.cumsum(sizes) - sizes)[text]
+            return {"anchor": np.repeat(anchor, count), "name": _Names(data).at(at, at + length).view(np.int64), "start": start,
+                    "doc": doc[text], "doc_id": [rows["doc_id"][t] for t in text.tolist()]}
         return names
 
-    suffixes = stored(map_texts(keyed.join(asked, "doc"), spell, "name long, doc_id long, doc long, start int"),
-                      "suffix-names")
+    suffixes = stored(map_texts(keyed, spell, "anchor long, name long, doc_id long, doc long, start int"), "suffix-names", work)
+    compared.destroy()
+    string = ["anchor", "name"]
+    twice = _filter_of(suffixes.groupBy("name").count().where("count > 1"), "name")
+
+    def repeated(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(_passes(twice, batch.column("name").to_numpy())))
+
+    suffixes = suffixes.mapInArrow(repeated, suffixes.schema)
     if keep_first:
-        ordered = suffixes.groupBy("name").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-        single = suffixes.join(stored(ordered, "repeated-names"), "name").where(~place.eqNullSafe(F.col("first")))
+        ordered = suffixes.groupBy(*string).agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+        single = suffixes.join(stored(ordered, "repeated-names", work), string).where(~place.eqNullSafe(F.col("first")))
     else:
-        at = F.xxhash64("doc", "start")
-        ordered = suffixes.groupBy("name").agg(F.min(at).alias("a"), F.max(at).alias("b")).where("a != b").select("name")
-        single = suffixes.join(stored(ordered, "repeated-names"), "name", "left_semi")
+        ordered = suffixes.groupBy(*string).count().where("count > 1").select(*string)
+        single = suffixes.join(stored(ordered, "repeated-names", work), string, "left_semi")
     found = whole.select("doc", "start", "count").unionByName(single.select("doc", "start", F.lit(1).alias("count")))
-    return found.groupBy("doc").agg(F.collect_set(F.struct("start", "count")).alias("places"))
+    places = stored(found.groupBy("doc").agg(F.collect_set(F.struct("start", "count")).alias("places")), "repeated-places")
+    discard(keyed.sparkSession, work)
+    return places
 
 
 def remove_repeats(documents: DataFrame, length: int = 200, gram: int = 100, keep_first: bool = True,

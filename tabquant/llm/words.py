@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabquant.session import new_work_folder
@@ -22,12 +22,19 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, upper, upper.lower())
 
 
-def stored(df: DataFrame, step: str) -> DataFrame:
+def stored(df: DataFrame, step: str, within: str | None = None) -> DataFrame:
     """Write ``df`` to a fresh folder of the shared checkpoint folder and read it back.
 
     Later steps start from the files, so they survive lost executors without
-    repeating what came before.
+    repeating what came before. ``within`` is a work folder to put the step in, for
+    :func:`discard` to remove when nothing reads it any more.
     """
-    folder = new_work_folder(df.sparkSession, step)
+    folder = f"{within}/{step}" if within else new_work_folder(df.sparkSession, step)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def discard(spark: SparkSession, work_folder: str) -> None:
+    """Remove a folder that the running operator has made with :func:`new_work_folder`."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(work_folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
