@@ -136,15 +136,15 @@ def forest_soft(model: RandomForestClassificationModel, points: DataFrame) -> Da
 # ---------------------------------------------------------------- logistic regression
 
 def logistic_fit(train: DataFrame, reg: float = 0.0, intercept: bool = False,
-                 max_iter: int = 500, tol: float = 1e-10) -> LogisticRegressionModel:
+                 max_iter: int = 500, tol: float = 1e-10, weight: str = "") -> LogisticRegressionModel:
     """Binomial logistic regression with an optional L2 penalty on the raw weights.
 
     The objective is the mean log-loss plus ``reg / 2`` times the squared weight
     length. The penalty applies to the weights as given (no standardisation of
     the penalty), and the solver runs to a tight tolerance so the weights reach
-    the optimum, not just the solver's default stop.
+    the optimum, not just the solver's default stop. With ``weight``, that column says how often a row counts.
     """
-    return LogisticRegression(regParam=reg, elasticNetParam=0.0, fitIntercept=intercept,
+    return LogisticRegression(weightCol=weight, regParam=reg, elasticNetParam=0.0, fitIntercept=intercept,
                               standardization=False, maxIter=max_iter, tol=tol,
                               family="binomial", featuresCol="features",
                               labelCol="label").fit(train)

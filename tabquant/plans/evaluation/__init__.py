@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tabquant.functions.columns import ratio
 from tabquant.operators import metrics
+from tabquant.operators.calibration import calibrated_scores
 from tabquant.sources.tables import read_table
 
 
@@ -136,3 +137,8 @@ def evaluation_report(spark: SparkSession, tables_dir: str, anchor: str = "first
         "model", "n", "tp", "fp", "tn", "fn", "accuracy", "error_rate",
         ratio(tn, tn + fn).alias("precision_0"), ratio(tp, tp + fp).alias("precision_1"),
         "auc_roc", "auc_pr")
+
+
+def score_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each model's scores as honest probabilities, so that one cutoff means the same for all models."""
+    return calibrated_scores(_scored(spark, tables_dir))

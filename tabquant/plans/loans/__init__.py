@@ -8,12 +8,15 @@ arrive in several spellings; grouping keys are kept exactly as stored.
 
 from __future__ import annotations
 
+from math import exp
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabquant.operators import frames
+from tabquant.operators.classifiers import assemble, logistic_fit
 from tabquant.session import new_work_folder
-from tabquant.sources.sinks import write_documents
+from tabquant.sources.sinks import store_step, write_documents
 from tabquant.sources.tables import read_table
 from tabquant.sources.text import scan_csv_headerless
 
@@ -117,20 +120,65 @@ DENIED = "application denied by financial institution"
 DECIDED = ("loan originated", "application approved but not accepted", DENIED)
 
 
+def _decided(spark: SparkSession, tables_dir: str, *numbers: str, **categories: str) -> DataFrame:
+    """Each decided application once: ``denied``, the numbers above 0 and the categories, in lower case.
+
+    Applications without one of them are left out.
+    """
+    plain = lambda c: F.lower(F.trim(c))
+    rows = _loans(spark, tables_dir).select(
+        "record_id", plain("action_taken_name").alias("action"), *numbers,
+        *[plain(c).alias(name) for name, c in categories.items()]).where(F.col("action").isin(*DECIDED))
+    for c in numbers:
+        rows = rows.where(F.col(c) > 0)
+    for c in categories:
+        rows = rows.where(F.col(c) != "")
+    return rows.dropDuplicates(["record_id"]).select((F.col("action") == DENIED).alias("denied"), *numbers, *categories)
+
+
 def loan_denial_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often applications are denied per loan type and ethnicity, against the loan type's own rate.
 
     A ``rate_ratio`` of 1.2 means a fifth more denials than for the loan type as a whole.
     Copies of a record count once; case and padding of the categories don't matter.
     """
-    plain = lambda c: F.lower(F.trim(c))
-    decided = _loans(spark, tables_dir).select(
-        "record_id", plain("action_taken_name").alias("action"), plain("loan_type_name").alias("loan_type"),
-        plain("applicant_ethnicity_name").alias("ethnicity")).where(
-        F.col("action").isin(*DECIDED) & (F.col("loan_type") != "") & (F.col("ethnicity") != ""))
-    counts = decided.dropDuplicates(["record_id"]).groupBy("loan_type", "ethnicity").agg(
-        F.count("*").alias("n_decided"), F.count_if(F.col("action") == DENIED).alias("n_denied"))
+    decided = _decided(spark, tables_dir, loan_type="loan_type_name", ethnicity="applicant_ethnicity_name")
+    counts = decided.groupBy("loan_type", "ethnicity").agg(
+        F.count("*").alias("n_decided"), F.count_if("denied").alias("n_denied"))
     whole = Window.partitionBy("loan_type")  # over the counts: one row per ethnicity
     rate = F.col("n_denied") / F.col("n_decided")
     return counts.select("loan_type", "ethnicity", "n_decided", "n_denied", rate.alias("denial_rate"),
                          F.try_divide(rate, F.sum("n_denied").over(whole) / F.sum("n_decided").over(whole)).alias("rate_ratio"))
+
+
+def loan_denial_odds(spark: SparkSession, tables_dir: str, reg: float = 0.0001) -> DataFrame:
+    """How the odds of a denial differ between ethnicities, all else being equal.
+
+    Logistic regression on income and loan amount (per doubling), loan type, purpose and
+    ethnicity. An ``odds_ratio`` of 1.2 means a fifth higher odds than those of the most
+    frequent value, whose ratio is 1. Equal applications are counted first and learnt from
+    once, by weight.
+    """
+    numbers = {"income": "applicant_income_000s", "loan_amount": "loan_amount_000s"}
+    categories = {"loan_type": "loan_type_name", "loan_purpose": "loan_purpose_name", "ethnicity": "applicant_ethnicity_name"}
+    alike = store_step(_decided(spark, tables_dir, *numbers.values(), **categories).groupBy(
+        *numbers.values(), *categories).agg(F.count("*").alias("n"), F.count_if("denied").alias("n_denied")), "alike-loans")
+    counts = [F.sum("n").alias("n"), F.sum("n_denied").alias("n_denied")]
+    values = alike.unpivot(["n", "n_denied"], list(categories), "feature", "value").groupBy("feature", "value").agg(*counts)
+    levels = sorted(map(tuple, values.collect()), key=lambda v: (v[0], -v[2], v[1]))  # a few names per category
+    result = "feature string, value string, n long, n_denied long, odds_ratio double"
+    if not levels:
+        return spark.createDataFrame([], result)
+    bases = [v for i, v in enumerate(levels) if i == 0 or levels[i - 1][0] != v[0]]
+    others = [v for v in levels if v not in bases]
+    columns = [F.log2(c).alias(name) for name, c in numbers.items()] + [
+        (F.col(feature) == value).cast("double").alias(f"is_{i}") for i, (feature, value, _, _) in enumerate(others)]
+    outcomes = F.inline(F.array(
+        F.struct(F.lit(1.0).alias("label"), F.col("n_denied").cast("double").alias("weight")),
+        F.struct(F.lit(0.0).alias("label"), (F.col("n") - F.col("n_denied")).cast("double").alias("weight"))))
+    points = alike.select(*columns, outcomes).where("weight > 0")
+    features = [*numbers, *[f"is_{i}" for i in range(len(others))]]
+    weights = logistic_fit(assemble(points, features), reg, intercept=True, weight="weight").coefficients.toArray()
+    whole = tuple(alike.agg(*counts).first())
+    rows = [(*v, exp(w)) for v, w in zip([*[(name, "", *whole) for name in numbers], *others], weights)]
+    return spark.createDataFrame(rows + [(*v, 1.0) for v in bases], result)

@@ -11,11 +11,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tabquant.operators import classifiers as clf
+from tabquant.operators import metrics, trends
 from tabquant.operators import quotes as ops
-from tabquant.session import new_work_folder
+from tabquant.session import new_work_folder, run_concurrently
 from tabquant.sources.keyed import append_new_keys, create_table_if_absent, keep_first, unique_table_name
-from tabquant.sources.sinks import replace_parquet
+from tabquant.sources.sinks import replace_parquet, store_step, write_parquet
 from tabquant.sources.tables import read_table
 
 QUOTE_KEY = ("symbol", "dt")
@@ -133,5 +136,53 @@ def yearly_return_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     Returns compare companies of any price level, where mean closes favour dear shares.
     The first load of each (symbol, dt) counts, as in the keyed quote table.
     """
+    return ops.yearly_returns(_first_closes(spark, tables_dir))
+
+
+def _first_closes(spark: SparkSession, tables_dir: str) -> DataFrame:
     loads = _quotes(spark, tables_dir).select(*QUOTE_KEY, "close", "loaded_at")
-    return ops.yearly_returns(keep_first(loads, QUOTE_KEY, ["loaded_at"]))
+    return keep_first(loads, QUOTE_KEY, ["loaded_at"])
+
+
+def moving_average_trades(spark: SparkSession, tables_dir: str, short: int = 20, long: int = 50) -> DataFrame:
+    """Backtest a trend rule: hold every ticker while its short moving average is above its long one.
+
+    One row per holding period with its return. Later loads of a stored date change nothing.
+    """
+    return trends.moving_average_trades(trends.usable_closes(_first_closes(spark, tables_dir)), short, long)
+
+
+def symbol_risk_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every ticker's yearly volatility, dependence on the market and worst fall from a peak."""
+    return trends.yearly_risk(trends.usable_closes(_first_closes(spark, tables_dir)))
+
+
+def quote_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trading sessions that each ticker lacks, which drop out of every comparison with it."""
+    return trends.session_gaps(_quotes(spark, tables_dir).select(*QUOTE_KEY).distinct())
+
+
+def next_close_direction(spark: SparkSession, tables_dir: str, output: str | None = None,
+                         changes: int = 5, train_percent: int = 70) -> DataFrame:
+    """Forecast from the latest daily changes whether the next close is higher, on later dates only.
+
+    Logistic regression without intercept learns from cases whose outcome was known by a
+    cutoff date and is tested on all cases after it. Stores the test ``predictions``, their
+    ``accuracy`` and ``confusion_matrix`` under ``output`` and returns the predictions.
+    With nothing to learn from, every probability is one half.
+    """
+    output = output or new_work_folder(spark, "next_close_direction")
+    features = [f"change_{i}" for i in range(1, changes + 1)]
+    closes = trends.usable_closes(_first_closes(spark, tables_dir))
+    cases = clf.assemble(store_step(trends.next_close_cases(closes, changes), "next-close-cases"), features)
+    cutoff = F.lit(trends.cutoff_date(cases, train_percent).first().cutoff).cast("date")
+    known, later = cases.where(F.col("next_dt") <= cutoff), cases.where(F.col("dt") > cutoff)
+    if known.isEmpty():
+        scored = later.withColumns({"probability": F.lit(0.5), "prediction": F.lit(1.0)})
+    else:
+        scored = clf.logistic_probability(clf.logistic_fit(known), later)
+    stored = replace_parquet(scored.select(*QUOTE_KEY, "label", "probability", "prediction"), f"{output}/predictions")
+    single = stored.withColumn("model", F.lit("next_close"))
+    run_concurrently([lambda: write_parquet(metrics.accuracy(single), f"{output}/accuracy"),
+                      lambda: write_parquet(metrics.confusion_matrix(single), f"{output}/confusion_matrix")])
+    return stored

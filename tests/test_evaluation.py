@@ -18,7 +18,7 @@ SQL_JOBS = ["accuracy_by_model", "error_rate_by_model", "confusion_counts_by_mod
             "confusion_matrix_by_model", "precision_by_label", "weighted_metrics_by_model",
             "misclassified_rows", "score_to_class", "threshold_counts", "precision_by_threshold",
             "recall_by_threshold", "f1_by_threshold", "fbeta_by_threshold", "pr_curve",
-            "roc_curve", "area_under_pr", "area_under_roc", "evaluation_report"]
+            "roc_curve", "area_under_pr", "area_under_roc", "evaluation_report", "score_calibration"]
 
 
 @pytest.mark.parametrize("name", SQL_JOBS)

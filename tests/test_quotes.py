@@ -17,7 +17,7 @@ SQL_CHECKED = [
     "large_moves", "percent_change", "max_change_per_symbol", "rows_at_max_change",
     "top_twenty_moves", "align_closes", "yearly_average_closes", "yearly_greatest_average",
     "yearly_best_symbol", "yearly_average_by_symbol", "store_aligned_closes", "quote_key_merge",
-    "quote_restatements", "yearly_return_ranking",
+    "quote_restatements", "yearly_return_ranking", "moving_average_trades", "symbol_risk_report", "quote_gap_report",
 ]
 
 
