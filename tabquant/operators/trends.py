@@ -70,11 +70,10 @@ def session_gaps(days: DataFrame) -> DataFrame:
     A date is a session if at least half of the symbols listed on it have a quote, so a
     stray date in a few files opens no gaps. ``days`` has the distinct symbols and dates.
     """
-    spans = days.groupBy("symbol").agg(F.min("dt").alias("first_dt"), F.max("dt").alias("last_dt"))
-    event = lambda df, dt, **n: df.groupBy(F.col(dt).alias("dt")).agg(
-        *[(F.count("*") if c in n else F.lit(0).cast("long")).alias(c) for c in ("quoted", "opened", "closed")])
-    events = event(days, "dt", quoted=1).unionByName(event(spans, "first_dt", opened=1)).unionByName(
-        event(spans, "last_dt", closed=1)).groupBy("dt").agg(*[F.sum(c).alias(c) for c in ("quoted", "opened", "closed")])
+    marked = days.select("symbol", "dt", F.lag("dt").over(_by_date()).isNull().alias("opens"),
+                         F.lead("dt").over(_by_date()).isNull().alias("closes"))
+    events = marked.groupBy("dt").agg(F.count("*").alias("quoted"), F.count_if("opens").alias("opened"),
+                                      F.count_if("closes").alias("closed"))
     # windows over one row per date
     upto, after = Window.orderBy("dt"), Window.orderBy("dt").rowsBetween(1, Window.unboundedFollowing)
     earlier = Window.orderBy("dt").rowsBetween(Window.unboundedPreceding, -1)
@@ -85,7 +84,7 @@ def session_gaps(days: DataFrame) -> DataFrame:
                                F.max(session).over(earlier).alias("session_before"),
                                F.min(session).over(after).alias("session_after"))
     # quotes outside sessions don't end a gap, but the listed span may start or end with one
-    known = days.join(calendar, "dt").join(spans, "symbol").where("is_session OR dt IN (first_dt, last_dt)")
+    known = marked.join(calendar, "dt").where("is_session OR opens OR closes")
     n_upto = F.col("n_before") + F.col("is_session").cast("long")
     pairs = known.select("symbol", F.lag("session_after").over(_by_date()).alias("first_missing"),
                          F.col("session_before").alias("last_missing"),
