@@ -1,20 +1,21 @@
 """Documents that hold a benchmark item, also with many small edits.
 
 Comparing every item with every place of every document by edit distance would
-be far too much. Edits leave runs of bytes as they were: however many are allowed,
-a run of a certain length, which grows with the item, is nearly always left. So
-only places that share such a run with an item are looked at. Up to 64 bytes of the
-item around the run are compared first, for many places at once; where they are
-close, the exact edit distance of the whole item decides. Only edits spread more
-evenly than chance would have it can leave no run.
+be far too much. Random walks find the places worth comparing: a walk reads a byte at
+each step and either stays or moves on, by a coin that depends on the step and on the
+byte. After an edit, two walks soon read in step again, so texts that are a few edits
+apart give readings that differ in few steps (the embedding of Chakraborty, Goldenberg
+and Koucky). A sample of the steps is the key of a place. As walks start at every place
+of an item, at least one of them nearly always gives the same key as in an edited copy.
+Up to 64 bytes of the item around that place are compared first, for many places at
+once; where they are close, the exact edit distance of the whole item decides.
 """
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from functools import cache, reduce
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -22,9 +23,10 @@ from pyspark.sql import DataFrame
 from tabquant.llm.batches import map_texts
 from tabquant.llm.words import stored
 
-#: Lengths of runs that are looked up; each costs a pass over the texts.
-RUNS = (1, 2, 3, 4, 6, 8, 10, 12)
-_ODD = np.uint64(0x9E3779B97F4A7C15)
+#: Least bytes of an item, the steps of its walks and how many of them are sampled.
+WALKS = ((64, 20, 9), (24, 12, 6), (6, 4, 3), (1, 1, 1))
+#: Walks with coins of their own; each costs a pass over the texts.
+REPEATS = 2
 _PIECE, _STEP, _SLACK = 64, 32, 12
 
 
@@ -57,26 +59,33 @@ def edit_distance_within(item: bytes, text: bytes) -> int:
     return least
 
 
-@cache
-def run_left(size: int, edits: int, chance: float = 0.995) -> int:
-    """The longest of ``RUNS`` that ``edits`` random edits leave in ``size`` bytes with this chance."""
-    def left(run: int) -> bool:
-        without = sum((-1) ** j * math.comb(edits + 1, j) * math.comb(size - j * run, edits)
-                      for j in range(min(edits + 1, (size - edits) // run) + 1))
-        return without <= (1 - chance) * math.comb(size, edits)
-    return max((run for run in RUNS if run <= size - edits and left(run)), default=1)
+def walk_keys(text: np.ndarray, steps: int, sampled: int, repeat: int, block: int = 1 << 15) -> np.ndarray:
+    """The key of the walk from every place on; those that leave the text have no meaning.
 
-
-def run_keys(data: bytes, run: int) -> np.ndarray:
-    """A key of the ``run`` bytes from every place on; the last 16 bytes are fillers."""
-    eight = lambda start: np.ndarray((len(data) - 16,), "<u8", data, start, (1,))
-    if run <= 8:
-        return (eight(0) << np.uint64(64 - 8 * run)) * _ODD
-    return (eight(0) * _ODD ^ eight(run - 8)) * _ODD
+    Walks are followed backwards, all at once: from a step on, a place has the key of the
+    next step at the same or the next place, together with its own byte if that step counts.
+    """
+    draw = np.random.default_rng([steps, repeat])
+    coins = draw.integers(0, 1 << 32, 256, np.uint32)  # bit i of a byte's number is its coin at step i
+    coins ^= (coins ^ ~coins << np.uint32(1)) & np.uint32(0xAAAAAA)  # no byte holds a walk up for long
+    spread = ((np.arange(sampled) + draw.random(sampled)) * steps / sampled).astype(int).tolist()
+    counts = dict(zip(spread, draw.integers(0, 1 << 32, sampled, np.uint32) | 1))
+    keys = np.empty(len(text), np.uint32)
+    for a in range(0, len(text), block):  # a block stays in the processor's cache
+        here = coins.take(text[a:a + block + steps])
+        key = np.zeros(len(here) + 1, np.uint32)
+        for step in reversed(range(steps)):
+            moves = ((here << np.uint32(31 - step)).view(np.int32) >> 31).view(np.uint32)
+            moves &= key[1:] ^ key[:-1]
+            key[:-1] ^= moves
+            if step in counts:
+                key[:-1] ^= here * counts[step]
+        keys[a:a + block] = key[:min(block, len(text) - a)]
+    return keys
 
 
 class ItemIndex:
-    """Runs of all items by their keys, and pieces of the items to compare texts with."""
+    """Places of all items by the keys of their walks, and pieces of the items to compare texts with."""
 
     def __init__(self, items: Sequence[tuple[int, str]], most_edits: float):
         self.items = [(i, t) for i, t in ((i, plain_bytes(t)) for i, t in items) if t]
@@ -85,22 +94,25 @@ class ItemIndex:
         data = b"".join(b"\t" + t for _, t in self.items) + b"\t" * (_PIECE + 16)
         self.data = np.frombuffer(data, np.uint8)
         self.first = np.cumsum(sizes + 1) - sizes
-        # an item of over 400 bytes leaves at least the run that its first 400 leave
-        runs = np.array([run_left(n, int(most_edits * n)) for n in np.minimum(sizes, 400).tolist()], np.int64)
         self.tables = {}
-        for run in np.unique(runs).tolist():
-            places = np.concatenate([np.arange(f, f + n - run + 1) for f, n in
-                                     zip(self.first[runs == run], sizes[runs == run])])
-            keys = run_keys(data, run)[places]
-            order = np.argsort(keys, kind="stable")
-            bits = np.uint64(64 - max(16, (len(keys) * 16).bit_length()))
-            seen = np.zeros(1 << (64 - int(bits)), bool)
-            seen[(keys >> bits).astype(np.int64)] = True
-            self.tables[run] = keys[order], places[order], seen, bits
+        below = np.inf
+        for least, steps, sampled in WALKS:
+            own = (sizes >= least) & (sizes < below)
+            below = least
+            if not own.any():
+                continue
+            places = np.concatenate([np.arange(f, f + n - steps + 1) for f, n in zip(self.first[own], sizes[own])])
+            for repeat in range(REPEATS):
+                keys = walk_keys(self.data, steps, sampled, repeat)[places]
+                order = np.argsort(keys, kind="stable")
+                bits = np.uint32(32 - min(max(16, (len(keys) * 16).bit_length()), 28))
+                seen = np.zeros(1 << (32 - int(bits)), bool)
+                seen[keys >> bits] = True
+                self.tables[steps, sampled, repeat] = keys[order], places[order], seen, bits
         # pieces start at every 32nd byte of an item, the last one ends with it
         self.pieces = np.maximum(-(-(sizes - _PIECE) // _STEP), 0) + 1
         self.first_piece = np.cumsum(self.pieces) - self.pieces
-        item = np.repeat(np.arange(len(sizes)), self.pieces)
+        self.item = item = np.repeat(np.arange(len(sizes)), self.pieces)
         inside = (np.arange(len(item)) - self.first_piece[item]) * _STEP
         self.starts = self.first[item] + np.minimum(inside, np.maximum(sizes[item] - _PIECE, 0))
         self.lengths = np.minimum(sizes[item], _PIECE)
@@ -112,9 +124,9 @@ class ItemIndex:
     def candidates(self, data: bytes) -> Iterator[tuple[int, int]]:
         """Numbers of items and the place at which each may start; ``data`` starts and ends with fillers."""
         text = np.frombuffer(data, np.uint8)
-        for run, (keys, places, seen, bits) in self.tables.items():
-            found = run_keys(data, run)
-            at = np.flatnonzero(seen[(found >> bits).astype(np.int64)])
+        for walk, (keys, places, seen, bits) in self.tables.items():
+            found = walk_keys(text, *walk)
+            at = np.flatnonzero(seen[found >> bits])
             low, high = np.searchsorted(keys, found[at], "left"), np.searchsorted(keys, found[at], "right")
             at, low, many = at[high > low], low[high > low], (high - low)[high > low]
             part = np.cumsum(many) // (1 << 14)
@@ -123,21 +135,23 @@ class ItemIndex:
                 n = many[a:b]
                 place = np.repeat(at[a:b], n)
                 own = places[np.repeat(low[a:b] - np.cumsum(n) + n, n) + np.arange(len(place))]
-                new = text[place - 1] != self.data[own - 1]  # else the place before has the same run
-                place, own = place[new], own[new]
                 item = np.searchsorted(self.first, own, "right") - 1
-                near = self._near(text, place, own, item, run)
-                yield from zip(item[near].tolist(), (place - own + self.first[item])[near].tolist())
-
-    def _near(self, text: np.ndarray, place: np.ndarray, own: np.ndarray, item: np.ndarray, run: int) -> np.ndarray:
-        """Whether the piece of the item around each run is close to the text there.
+                middle = (own - self.first[item] + walk[0] // 4 - _PIECE // 2 + _STEP // 2) // _STEP
+                piece = self.first_piece[item] + np.clip(middle, 0, self.pieces[item] - 1)
+                # where a piece of the item would start; neighbouring places mostly say the same
+                start, piece = np.divmod(np.unique((place - own + self.starts[piece]) * len(self.item) + piece), len(self.item))
+                near = self._near(text, start, piece)
+                start, piece = start[near], piece[near]
+                item = self.item[piece]
+                yield from zip(item.tolist(), (start - self.starts[piece] + self.first[item]).tolist())
+
+    def _near(self, text: np.ndarray, start: np.ndarray, piece: np.ndarray) -> np.ndarray:
+        """Whether the text from about ``start`` on is close to the piece of an item.
 
         The columns of ``edit_distance_within``, for all places at once. Bytes are told
         apart by six bits, which can only make a distance smaller.
         """
-        middle = (own - self.first[item] + run // 2 - _PIECE // 2 + _STEP // 2) // _STEP
-        piece = self.first_piece[item] + np.clip(middle, 0, self.pieces[item] - 1)
-        at = place - own + self.starts[piece] - _SLACK
+        at = start - _SLACK
         length = self.lengths[piece]
         last, row, one = (length - 1).astype(np.uint64), piece * 64, np.uint64(1)
         up, down = np.full(len(at), ~np.uint64(0)), np.zeros(len(at), np.uint64)

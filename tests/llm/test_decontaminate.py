@@ -59,9 +59,14 @@ def test_finds_items_at_every_allowed_rate_of_edits(spark):
             text = text[:at] + draw.choice(["", draw.choice(letters), text[at] + draw.choice(letters)]) + text[at + 1:]
         return text
 
+    def evenly_edited(text, distance):
+        return "".join("#" if at % distance == distance - 1 else c for at, c in enumerate(text))
+
     items = [(n, prose(n)) for n in range(15, 61)]
     cases = [(rate, i, f"{prose(30)} {edited(text, rate)} {prose(30)}")
              for rate in (0.02, 0.05, 0.1, 0.15, 0.19) for i, text in items for _ in range(4)]
+    cases += [(distance, i, f"{prose(30)} {evenly_edited(text, distance)} {prose(30)}")
+              for distance in (6, 7, 8, 10, 12) for i, text in items]
     documents = [(k, text) for k, (_, _, text) in enumerate(cases)] + [(-k, prose(200)) for k in range(1, 200)]
     found = benchmark_matches(spark.createDataFrame(documents, "doc_id long, text string"),
                               spark.createDataFrame(items, "item_id long, text string"))
@@ -72,6 +77,19 @@ def test_finds_items_at_every_allowed_rate_of_edits(spark):
         assert len(planted & pairs) >= 0.98 * len(planted), rate
 
 
+def test_finds_short_items(spark):
+    draw = random.Random(7)  # invented words
+    text = lambda n: "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+    items = [(n, text(n)) for n in range(1, 64)]
+    documents = [(n, f"{text(40)} {t} {text(9)}") for n, t in items]
+    documents += [(100 + n, f"{text(40)} {t[:n // 2]}#{t[n // 2 + 1:]} {text(9)}") for n, t in items if n >= 5]
+    found = {tuple(r)[:2] for r in benchmark_matches(spark.createDataFrame(documents, "doc_id long, text string"),
+                                                     spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert {(n, n) for n, _ in items} <= found
+    changed = {(100 + n, n) for n, _ in items if n >= 5}
+    assert len(changed & found) >= 0.95 * len(changed)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, item_id long, text string")
     some = spark.createDataFrame([(1, 1, "a b c")], none.schema)
