@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 
 from tabquant.session import new_work_folder
 
+#: Options for large text files: compressed, as text with names or codes in every row takes far more
+#: room than its table. One task reads a compressed file, so files are kept short.
+COMPRESSED_TEXT = {"compression": "gzip", "maxRecordsPerFile": 100_000}
+
 
 def _check_replaceable(df: DataFrame, path: str) -> None:
     """Refuse to replace a folder unless it is absent, empty, or holds the same columns.
@@ -95,13 +99,13 @@ def write_documents(rows: DataFrame, path: str, id_column: str) -> DataFrame:
 
     NULL columns are left out of a document, empty strings are kept, and numbers
     stay JSON numbers. Returns ``(id_column, document)`` read from the stored
-    JSON Lines folder. A folder is replaced only if it is absent, empty or holds
+    JSON Lines folder, whose files are compressed by gzip. A folder is replaced only if it is absent, empty or holds
     documents with this id.
     """
     _check_documents(rows.sparkSession, path, id_column)
     documents = rows.select(F.to_json(F.struct(*[F.col(c) for c in rows.columns]))
                             .alias("value"))
-    documents.write.mode("overwrite").text(path)
+    documents.write.mode("overwrite").options(**COMPRESSED_TEXT).text(path)
     stored = rows.sparkSession.read.text(path)
     id_type = rows.schema[id_column].dataType.simpleString()
     return stored.select(

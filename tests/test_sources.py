@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -71,6 +72,14 @@ def test_documents_leave_out_nulls_and_keep_empty_text(spark, scratch):
     assert lines == 2
 
 
+def test_documents_take_less_room_than_their_text(spark, scratch):
+    rows = spark.range(20_000).selectExpr("id AS record_id", "'Loan originated' AS action_taken_name", "id % 7 AS agency_code")
+    docs = sinks.write_documents(rows, f"{scratch}/many_docs", "record_id")
+    size = sum(f.stat().st_size for f in Path(f"{scratch}/many_docs").glob("part-*"))
+    text = docs.selectExpr("sum(length(document) + 1) AS n", "count(DISTINCT record_id) AS ids").first()
+    assert text.ids == 20_000 and size < text.n / 4
+
+
 def test_query_views_names_frames(spark):
     a = spark.createDataFrame([(1, 10.0), (2, 20.0)], "k int, v double")
     b = spark.createDataFrame([(2, "two")], "k int, name string")
