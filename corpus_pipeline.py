@@ -30,8 +30,8 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Leave out documents that are more likely poor than good."""
     labels = read_table(spark, sf_dir, "labels").select("doc_id", F.col("quality").alias("label"))
     model = attention_quality.fit(docs, labels)
-    scores = attention_quality.score(docs.select(_key(docs).alias("doc_id"), "text"), model)
-    return _matching(docs, stored(scores.where("score < 0.5"), "poor-documents"), "left_anti").select("row.*")
+    rows = docs.select("text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    return attention_quality.score(rows, model).where("score >= 0.5").select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

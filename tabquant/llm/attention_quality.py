@@ -12,10 +12,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from tabquant.llm.batches import map_texts
+from tabquant.llm.batches import map_texts, slices
 
 #: Kinds of bytes that are counted: lower case, capitals, digits, blanks, line ends,
 #: bytes beyond ASCII, and punctuation marks one by one; the last kind is all else.
@@ -150,11 +152,14 @@ def fit(documents: DataFrame, labels: DataFrame, most: int = 6000, longest: int
 
 
 def score(documents: DataFrame, model: Mapping[str, np.ndarray]) -> DataFrame:
-    """``doc_id`` and ``score``, the probability of label 1, from all passages of whole texts.
+    """All columns but ``text``, and ``score``, the probability of label 1, from all passages of whole texts.
 
-    A null text is scored as an empty one.
+    A null text is scored as an empty one. Rows stay where they are read: nothing is joined.
     """
-    def make():
-        return lambda texts, rows: {"doc_id": rows["doc_id"], "score": score_bags(model, *passage_features(texts))}
+    def run(batches):
+        for part in slices(batches, "text", 1 << 18):
+            found = score_bags(model, *passage_features([t or "" for t in part.column("text").to_pylist()]))
+            yield part.drop_columns("text").append_column("score", pa.array(found, pa.float64()))
 
-    return map_texts(documents.select("doc_id", "text"), make, "doc_id long, score double", size=1 << 18)
+    kept = [f for f in documents.schema if f.name != "text"]
+    return documents.mapInArrow(run, StructType([*kept, StructField("score", DoubleType())]))

@@ -38,6 +38,19 @@ def test_copies_passages_and_leaks(spark, tmp_path):
     assert sorted(str(r.doc_id) for r in clean.collect()) == ["0", "1", "2", "3", "5", "6", "None"]
 
 
+def test_poor_documents_leave_without_moving_the_others(spark, tmp_path):
+    # made-up texts: prose is good, strings of marks are poor
+    rows = [(i, None if i == 60 else prose(i) if i % 2 else "#$ %& " * 40, "en", None, i, "r", None) for i in range(61)]
+    documents = spark.createDataFrame(rows, DOCUMENTS)
+    spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    kept = corpus_pipeline.drop_poor_documents(spark, documents, str(tmp_path))
+    assert kept.columns == documents.columns
+    good = {r.doc_id: tuple(r) for r in kept.where("doc_id < 60").collect()}
+    assert good == {i: rows[i] for i in range(1, 60, 2)}
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
+
+
 @pytest.mark.skipif(not os.environ.get("TOKENIZER_DIR"), reason="TOKENIZER_DIR names no folder of tokenizers")
 def test_whole_run(spark, sf0001, tmp_path):
     found = corpus_pipeline.run(spark, sf0001)
