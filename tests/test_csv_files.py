@@ -36,6 +36,14 @@ def test_types_are_judged_on_every_field(spark, tmp_path):
         ("b", "k"): ("empty", 0, 0, 0, None), ("b", "dotted.name"): ("empty", 0, 0, 0, None)}
 
 
+def test_different_fields_are_stored_before_they_are_judged(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("k\n1\n01\n")
+    profile = profile_csv_files(spark, {"a": f"{tmp_path}/a.csv"})
+    plan = profile._jdf.queryExecution().executedPlan().toString()
+    assert "parquet" in plan and "csv" not in plan.replace(str(tmp_path), "")
+    assert profile.first().n_distinct == 1
+
+
 @pytest.fixture(scope="module")
 def passenger_files(spark, sf001, scratch):
     folder = f"{scratch}/passenger_files"
