op2_simhash: spread out only fingerprints that may have a near one

Symptom: the shuffle grew faster than the documents, as a power of 1.20 between 0.10 and 0.51 GB (33 and 225 MB).
Evidence: 207 of the 225 MB were the 65 variants of each of 235,850 fingerprints, 15.3 million rows; only 5,505 fingerprints share enough bits with another to be near one.
Fix: first count the fingerprints that share three of five blocks of bits, ten keys each, and make variants only for those that share a key. Near fingerprints always share one, so all links stay.
Effect: at 0.6 GB of input CPU 291 -> 383 s, shuffle 0.37 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 14 -> 24 s, peak JVM execution memory of a task 168 -> 84 MB; at 6 GB of input CPU 1860 -> 1461 s, shuffle 3.75 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 6.29 -> 6.29 GB, longest task 32 -> 34 s, peak JVM execution memory of a task 302 -> 269 MB; with hot keys, at 0.6 GB of input CPU 282 -> 293 s, shuffle 0.29 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 168 -> 76 MB.

@@ -1,15 +1,15 @@
 """Near-duplicate documents by SimHash, found by meeting in the middle.
 
 Two fingerprints that differ in at most ``2 r`` bits have a common variant
-within ``r`` bits of each. So every distinct fingerprint emits all its variants
-within ``r`` bits, one shuffle brings equal variants together, and the
-fingerprints that meet there are linked. A variant has few fingerprints near it,
-so no group grows with the data, and no link is missed.
+within ``r`` bits of each. So every distinct fingerprint that may have another near
+it emits all its variants within ``r`` bits, one shuffle brings equal variants
+together, and the fingerprints that meet there are linked. A variant has few
+fingerprints near it, so no group grows with the data, and no link is missed.
 """
 
 from __future__ import annotations
 
-from itertools import accumulate, combinations, repeat
+from itertools import accumulate, combinations, pairwise, repeat
 
 import numpy as np
 import xxhash
@@ -53,6 +53,27 @@ def fingerprints(documents: DataFrame, shingle: int = 3) -> DataFrame:
     return map_texts(documents.select("doc_id", "text"), make, "doc_id long, fingerprint long")
 
 
+def _with_masks(prints: DataFrame, masks: list[int]) -> DataFrame:
+    """Each ``fingerprint`` with each ``mask``."""
+    signed = np.array(masks, np.uint64).view(np.int64).tolist()
+    return prints.select("fingerprint", F.explode(F.lit(signed).cast("array<bigint>")).alias("mask"))
+
+
+def maybe_near(prints: DataFrame, max_distance: int) -> DataFrame:
+    """The fingerprints that may have another within ``max_distance`` bits; none that has one is left out.
+
+    With the bits in ``max_distance + 3`` blocks, two near fingerprints have three blocks in
+    common. Few others do, so most fingerprints without a near one are told by a few keys each.
+    Fingerprints that share a key are only counted, never paired, so many near copies do no harm.
+    """
+    blocks = max_distance + 3
+    cuts = [64 * i // blocks for i in range(blocks + 1)]
+    masks = [sum(kept) for kept in combinations([(1 << b) - (1 << a) for a, b in pairwise(cuts)], 3)]
+    keys = _with_masks(prints, masks).select("fingerprint", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("key"))
+    alike = F.count("*").over(Window.partitionBy("key"))
+    return keys.select("fingerprint", alike.alias("alike")).where("alike > 1").select("fingerprint").distinct()
+
+
 def near_links(prints: DataFrame, max_distance: int = 2) -> DataFrame:
     """Links ``a``, ``b`` that tie together all fingerprints within ``max_distance`` bits.
 
@@ -63,8 +84,7 @@ def near_links(prints: DataFrame, max_distance: int = 2) -> DataFrame:
     if max_distance % 2:
         raise ValueError("max_distance must be even: fingerprints meet half way")
     masks = [sum(1 << b for b in bits) for r in range(max_distance // 2 + 1) for bits in combinations(range(64), r)]
-    signed = np.array(masks, np.uint64).view(np.int64).tolist()
-    ball = prints.select("fingerprint", F.explode(F.lit(signed).cast("array<bigint>")).alias("mask")).select(
+    ball = _with_masks(maybe_near(prints, max_distance), masks).select(
         "fingerprint", F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("variant"))
     first = F.min("fingerprint").over(Window.partitionBy("variant"))
     met = ball.select(F.col("fingerprint").alias("a"), first.alias("b")).where("a != b").distinct()
